@@ -8,6 +8,7 @@ that they survive the loss of any executor.
 from __future__ import annotations
 
 import os
+import tempfile
 import threading
 import uuid
 
@@ -25,10 +26,17 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors; "
-            "blotter stores its tables below it"
-        )
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder shared by all executors; "
+                "blotter stores its tables below it"
+            )
+        # A single-machine session has no shared folder to name; use a fresh one.
+        root = tempfile.mkdtemp(prefix="blotter-")
+        spark.sparkContext.setCheckpointDir(root)
+        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = jdir.get() if jdir.isDefined() else root
     return root.rstrip("/")
 
 
