@@ -114,25 +114,33 @@ def yearly_top_trend(clean: DataFrame, n: int = 5) -> DataFrame:
         "year", "category", "crime_count")
 
 
-def peak_values(clean: DataFrame) -> DataFrame:
+def peak_values(clean: DataFrame, by=()) -> DataFrame:
     """The most frequent hour, weekday spelling and category, with their counts.
 
-    Ties go to the lowest hour and the lowest name by code point.
+    Ties go to the lowest hour and the lowest name by code point.  With
+    ``by``, one row per group.
     """
-    tagged = clean.select(F.explode(F.array(
+    by = list(by)
+    tagged = clean.select(*by, F.explode(F.array(
         F.struct(F.lit("hour").alias("kind"), F.col("hour").cast("string").alias("value"),
                  F.col("hour").alias("number")),
         F.struct(F.lit("day").alias("kind"), F.col("dayofweek").alias("value"),
                  F.lit(None).cast("int").alias("number")),
         F.struct(F.lit("category").alias("kind"), F.col("category").alias("value"),
                  F.lit(None).cast("int").alias("number")),
-    )).alias("t")).select("t.*").where(F.col("value").isNotNull())
-    counts = tagged.groupBy("kind", "value", "number").agg(F.count(F.lit(1)).alias("rows"))
-    order = Window.partitionBy("kind").orderBy(F.col("rows").desc(), F.col("number").asc(),
-                                               F.col("value").asc())
+    )).alias("t")).select(*by, "t.*").where(F.col("value").isNotNull())
+    counts = tagged.groupBy(*by, "kind", "value", "number").agg(F.count(F.lit(1)).alias("rows"))
+    return peaks_from_counts(counts, by)
+
+
+def peaks_from_counts(counts: DataFrame, by=()) -> DataFrame:
+    """Pick the peaks from tagged counts (kind, value, number, rows) per group."""
+    by = list(by)
+    order = Window.partitionBy(*by, "kind").orderBy(F.col("rows").desc(), F.col("number").asc(),
+                                                     F.col("value").asc())
     best = counts.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1)
     kind = F.col("kind")
-    return best.agg(
+    return best.groupBy(*by).agg(
         F.max(F.when(kind == "hour", F.col("number"))).alias("peak_hour"),
         F.max(F.when(kind == "hour", F.col("rows"))).alias("peak_hour_count"),
         F.max(F.when(kind == "day", F.col("value"))).alias("peak_day"),

@@ -39,3 +39,16 @@ def ordered_position(order: list[Column], partition: list[str] | tuple = ()) ->
 def single_row(frame: DataFrame, *columns: str) -> list[Column]:
     """Columns of a one-row result as scalar subqueries, null when it is empty."""
     return [frame.select(c).scalar().alias(c) for c in columns]
+
+
+# Largest table (in rows) that is broadcast to every task after a size check.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``frame`` for broadcast when a count shows it has at most ``limit`` rows.
+
+    Above the limit the frame is left to a shuffle join.  The count runs on
+    the cluster; only use this on frames derived from small aggregates.
+    """
+    return F.broadcast(frame) if frame.count() <= limit else frame

@@ -12,8 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators import breakdowns, cleaning, districts, grid, weekly, web
-from blotter.plans import tables
+from blotter.operators import (
+    breakdowns,
+    cleaning,
+    clustering,
+    districts,
+    grid,
+    reports,
+    sampling,
+    selections,
+    weekly,
+    web,
+)
+from blotter.plans import hotspots, tables
 from blotter.sources import exports
 from blotter.sources.incidents import RAW_HEADERS, read_incident_csv as _read_csv, write_incident_csv
 from blotter.storage import run_folder
@@ -262,3 +273,117 @@ def export_incidents_csv(spark: SparkSession, folder: str) -> DataFrame:
     target = run_folder(spark, "incidents_csv")
     exports.export_incidents_csv(tables.clean_incidents(spark, folder), target)
     return exports.read_incidents_csv(spark, target)
+
+
+# Sampling -----------------------------------------------------------------
+
+def sample_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """An exact, repeatable sample of 40,000 clean incidents (seed 42)."""
+    return sampling.exact_sample(tables.clean_incidents(spark, folder), 40_000, 42)
+
+
+def heat_points(spark: SparkSession, folder: str) -> DataFrame:
+    """20,000 sampled incident points (seed 1) for a density layer, as y and x."""
+    return sampling.exact_sample(tables.clean_incidents(spark, folder), 20_000, 1).select("y", "x")
+
+
+# Hotspot clustering -------------------------------------------------------
+
+def standardize_coords(spark: SparkSession, folder: str) -> DataFrame:
+    """Means and population deviations of the clean incidents' coordinates."""
+    return clustering.standardize_coords(tables.clean_incidents(spark, folder))
+
+
+def _labelled(spark: SparkSession, folder: str) -> DataFrame:
+    fit = hotspots.hotspot_fit(spark, folder, k=8, restarts=10, seed=42)
+    return clustering.assign_clusters(hotspots.fit_points(spark, folder), fit)
+
+
+def hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean incident location labelled with its hotspot (k = 8)."""
+    return _labelled(spark, folder)
+
+
+def cluster_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """Hotspot centres in longitude and latitude, with sizes."""
+    return clustering.cluster_centroids(_labelled(spark, folder)).select(
+        "cluster", "longitude", "latitude", "size")
+
+
+def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Points per hotspot."""
+    return clustering.cluster_sizes(_labelled(spark, folder))
+
+
+def largest_cluster(spark: SparkSession, folder: str) -> DataFrame:
+    """The biggest hotspot and its size."""
+    return clustering.largest_cluster(clustering.cluster_sizes(_labelled(spark, folder)))
+
+
+def elbow_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Best inertia for each k from 2 to 15 (5 restarts each)."""
+    return clustering.elbow_curve(hotspots.fit_points(spark, folder), range(2, 16), 5, 42)
+
+
+def sampled_hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Hotspots fitted on an exact sample of 40,000 incidents, labelling the sample."""
+    fit = hotspots.hotspot_fit(spark, folder, k=8, restarts=10, seed=42, sample_n=40_000)
+    return clustering.assign_clusters(hotspots.fit_points(spark, folder, 42, 40_000), fit)
+
+
+def cluster_map_points(spark: SparkSession, folder: str) -> DataFrame:
+    """8,000 sampled labelled points (seed 7) for drawing the cluster map."""
+    return sampling.exact_sample(_labelled(spark, folder), 8_000, 7)
+
+
+# Reports ------------------------------------------------------------------
+
+def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's headline row at threshold 2.0."""
+    return reports.kpi_summary(tables.clean_incidents(spark, folder), 2.0)
+
+
+def insight_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of explained findings at threshold 2.0, without clusters."""
+    return reports.insight_summary(tables.clean_incidents(spark, folder), 2.0)
+
+
+def recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """The deploy, monitor and focus rows at threshold 2.0."""
+    return reports.recommendations(tables.clean_incidents(spark, folder), 2.0)
+
+
+# Saved selections ---------------------------------------------------------
+
+def _selection_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return tables.clean_incidents(spark, folder), tables.selections(spark, folder)
+
+
+def selection_kpi_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline row of every saved selection."""
+    return selections.selection_kpi_summaries(*_selection_inputs(spark, folder))
+
+
+def selection_weekly_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly anomaly table of every saved selection."""
+    return selections.selection_weekly_reports(*_selection_inputs(spark, folder))
+
+
+def selection_district_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The district ranking of every saved selection."""
+    return selections.selection_district_reports(*_selection_inputs(spark, folder))
+
+
+def selection_top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The top categories of every saved selection."""
+    return selections.selection_top_categories(*_selection_inputs(spark, folder))
+
+
+def selection_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """The action rows of every saved selection."""
+    return selections.selection_recommendations(*_selection_inputs(spark, folder))
+
+
+def selection_hotspot_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """Hotspot centres and sizes of every saved selection, each with its own k."""
+    return selections.selection_hotspot_centroids(*_selection_inputs(spark, folder))
