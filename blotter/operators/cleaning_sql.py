@@ -29,9 +29,10 @@ def _parse(e: str) -> str:
     return f"CASE WHEN regexp_full_match({e}, '{_TS}') THEN try_strptime({e}, '%Y-%m-%d %H:%M:%S') END"
 
 
-def typed_select(table: str) -> str:
-    """SELECT of the nine typed raw columns of a raw table."""
-    return f"""SELECT {_tok('Dates')} AS dates, {_tok('Category')} AS category,
+def typed_select(table: str, extra: str = "") -> str:
+    """SELECT of the nine typed raw columns of a raw table (after ``extra`` columns)."""
+    lead = f"{extra}, " if extra else ""
+    return f"""SELECT {lead}{_tok('Dates')} AS dates, {_tok('Category')} AS category,
         {_tok('Descript')} AS descript, {_tok('DayOfWeek')} AS dayofweek,
         {_tok('PdDistrict')} AS pddistrict, {_tok('Resolution')} AS resolution,
         {_tok('Address')} AS address, {_num('X')} AS x, {_num('Y')} AS y
@@ -53,9 +54,10 @@ groups AS (
 )"""
 
 
-def clean_select(source: str) -> str:
-    """SELECT of the clean columns from distinct typed rows that passed every check."""
+def clean_select(source: str, extra: str = "") -> str:
+    """SELECT of the clean columns (then ``extra``) from typed rows that passed every check."""
     ts = f"CAST({_parse('dates')} AS TIMESTAMP)"
+    tail = f", {extra}" if extra else ""
     return f"""SELECT {ts} AS dates,
         upper({_strip('category')}) AS category, descript,
         upper(substr({_strip('dayofweek')}, 1, 1)) || lower(substr({_strip('dayofweek')}, 2)) AS dayofweek,
@@ -63,7 +65,7 @@ def clean_select(source: str) -> str:
         address, x, y,
         CAST(year({ts}) AS INTEGER) AS year, CAST(month({ts}) AS INTEGER) AS month,
         CAST(hour({ts}) AS INTEGER) AS hour,
-        CAST(date_trunc('week', {ts}) AS DATE) AS week_start
+        CAST(date_trunc('week', {ts}) AS DATE) AS week_start{tail}
     FROM {source}"""
 
 
@@ -94,6 +96,11 @@ SELECT {RAW_COLUMNS_SQL}, copies FROM groups WHERE copies >= 2"""
 
 READ_INCIDENT_CSV_SQL = f"""{typed_select('crime_reports')}"""
 
-GRID_POINTS_SQL = f"""SELECT {_parse(_tok('Dates'))} AS date,
+def grid_points_select(table: str) -> str:
+    """SELECT of the grid job's four columns from a raw table."""
+    return f"""SELECT {_parse(_tok('Dates'))} AS date,
     {_tok('Category')} AS crime_type, {_num('X')} AS longitude, {_num('Y')} AS latitude
-FROM crime_reports"""
+FROM {table}"""
+
+
+GRID_POINTS_SQL = grid_points_select("crime_reports")

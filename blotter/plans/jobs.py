@@ -16,6 +16,7 @@ from blotter.operators import (
     breakdowns,
     cleaning,
     clustering,
+    deliveries,
     districts,
     grid,
     reports,
@@ -24,6 +25,7 @@ from blotter.operators import (
     weekly,
     web,
 )
+from blotter.plans import deliveries as deliveries_plan
 from blotter.plans import hotspots, tables
 from blotter.sources import exports
 from blotter.sources.incidents import RAW_HEADERS, read_incident_csv as _read_csv, write_incident_csv
@@ -387,3 +389,36 @@ def selection_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def selection_hotspot_centroids(spark: SparkSession, folder: str) -> DataFrame:
     """Hotspot centres and sizes of every saved selection, each with its own k."""
     return selections.selection_hotspot_centroids(*_selection_inputs(spark, folder))
+
+
+# Deliveries ---------------------------------------------------------------
+
+def ingest_report_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean table after streaming every delivery file into it, with arrival times."""
+    return deliveries_plan.merged_store(spark, folder).incidents()
+
+
+def streaming_weekly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly counts kept current by the delivery stream."""
+    return deliveries_plan.merged_store(spark, folder).weekly_counts().select("week_start", "crime_count")
+
+
+def streaming_weekly_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly anomaly table kept current by the delivery stream."""
+    return deliveries_plan.merged_store(spark, folder).weekly_report()
+
+
+def streaming_cell_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """The grid-cell risk panel over the extract and every delivered row."""
+    return deliveries_plan.merged_store(spark, folder).cell_risk_panel()
+
+
+def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery file: new, re-sent, late, future and rejected rows."""
+    return deliveries.delivery_audit(tables.raw_reports(spark, folder), tables.raw_updates(spark, folder))
+
+
+def weekly_count_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the delivery files changed each week's count."""
+    final = deliveries.ingested_incidents(tables.raw_reports(spark, folder), tables.raw_updates(spark, folder))
+    return deliveries.weekly_count_revisions(tables.clean_incidents(spark, folder), final)

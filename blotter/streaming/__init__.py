@@ -1,0 +1,5 @@
+"""Structured Streaming jobs: merging delivery files as they arrive."""
+
+from blotter.streaming.ingest import IncidentStore, delivery_stream, ingest_deliveries
+
+__all__ = ["IncidentStore", "delivery_stream", "ingest_deliveries"]
