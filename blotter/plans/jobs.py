@@ -26,7 +26,7 @@ from blotter.operators import (
     web,
 )
 from blotter.plans import deliveries as deliveries_plan
-from blotter.plans import hotspots, tables
+from blotter.plans import composite, hotspots, tables
 from blotter.sources import exports
 from blotter.sources.incidents import RAW_HEADERS, read_incident_csv as _read_csv, write_incident_csv
 from blotter.storage import run_folder
@@ -422,3 +422,15 @@ def weekly_count_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """How much the delivery files changed each week's count."""
     final = deliveries.ingested_incidents(tables.raw_reports(spark, folder), tables.raw_updates(spark, folder))
     return deliveries.weekly_count_revisions(tables.clean_incidents(spark, folder), final)
+
+
+# Composite runs -----------------------------------------------------------
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dashboard panel for the latest saved selection; returns the panel manifest."""
+    return composite.dashboard_refresh(spark, folder)
+
+
+def notebook_batch_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The batch analysis run; returns the manifest of what it wrote."""
+    return composite.notebook_batch_run(spark, folder)
