@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 # Field values that the records system writes for "no value"; they read as null.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN", "nan", "null", "n/a")
 
-# Characters with the Unicode White_Space property, as one regex class.
-WHITESPACE = (
-    r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# Characters with the Unicode White_Space property.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
 )
 
 # A plain decimal number: optional sign, digits with an optional point.
@@ -30,7 +31,7 @@ def null_tokens(col: Column) -> Column:
 
 def strip_unicode(col: Column) -> Column:
     """Remove Unicode white space (tabs, no-break and em spaces too) at both ends."""
-    return F.regexp_replace(col, f"^{WHITESPACE}+|{WHITESPACE}+$", "")
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def title_word(col: Column) -> Column:

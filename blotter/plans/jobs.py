@@ -52,13 +52,14 @@ def rejected_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts at each cleaning step."""
-    return cleaning.cleaning_audit(tables.raw_reports(spark, folder))
+    """Row counts at each cleaning step, from the stored counted rows."""
+    return cleaning.audit_from_triage(tables.triaged(spark, folder))
 
 
 def duplicate_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of repeated raw rows with their number of copies."""
-    return cleaning.duplicate_reports(tables.raw_reports(spark, folder))
+    triaged = tables.triaged(spark, folder)
+    return triaged.where(F.col("copies") >= 2).select(*cleaning.RAW_COLUMNS, "copies")
 
 
 # Weekly anomalies ---------------------------------------------------------
@@ -415,13 +416,14 @@ def streaming_cell_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery file: new, re-sent, late, future and rejected rows."""
-    return deliveries.delivery_audit(tables.raw_reports(spark, folder), tables.raw_updates(spark, folder))
+    return deliveries.delivery_audit(tables.triaged(spark, folder), tables.raw_updates(spark, folder))
 
 
 def weekly_count_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """How much the delivery files changed each week's count."""
-    final = deliveries.ingested_incidents(tables.raw_reports(spark, folder), tables.raw_updates(spark, folder))
-    return deliveries.weekly_count_revisions(tables.clean_incidents(spark, folder), final)
+    clean = tables.clean_incidents(spark, folder)
+    final = deliveries.ingested_incidents(tables.triaged(spark, folder), clean, tables.raw_updates(spark, folder))
+    return deliveries.weekly_count_revisions(clean, final)
 
 
 # Composite runs -----------------------------------------------------------

@@ -12,7 +12,6 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.operators.cleaning import CLEAN_COLUMNS, clean_from_triage, rejected_from_triage, triage, type_raw
@@ -84,6 +83,12 @@ def clean_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return read_clean_table(spark, path + "/incidents")
 
 
+def triaged(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored distinct typed rows of the extract with copies and rejection reason."""
+    clean_incidents(spark, folder)
+    return spark.read.parquet(_stored[(spark.sparkContext.applicationId, folder.rstrip("/"))] + "/triage")
+
+
 def rejected_path(spark: SparkSession, folder: str) -> str:
     """Where the quarantined rows of the stored clean table lie."""
     clean_incidents(spark, folder)
@@ -96,15 +101,3 @@ def _build(spark: SparkSession, folder: str, path: str) -> None:
     stored = spark.read.parquet(path + "/triage")
     write_clean_table(clean_from_triage(stored), path + "/incidents")
     rejected_from_triage(stored).write.mode("errorifexists").parquet(path + "/rejected")
-
-
-def clean_selection(spark: SparkSession, folder: str, years=(), categories=(), districts=()) -> DataFrame:
-    """The stored clean table filtered to the given years, categories and districts."""
-    from blotter.operators.cleaning import filter_incidents
-
-    return filter_incidents(clean_incidents(spark, folder), years, categories, districts)
-
-
-def empty_like(frame: DataFrame) -> DataFrame:
-    """A frame with the same columns and no rows."""
-    return frame.where(F.lit(False))

@@ -41,7 +41,8 @@ def test_stream_resumes_and_merges_each_file_once(spark, small_dir, scratch_dir)
     run()
     # Replaying a committed batch changes nothing.
     store.merge_batch(updates.where(F.col("delivery_file") == files[3]), 3)
-    expected = deliveries.ingested_incidents(raw, updates)
+    expected = deliveries.ingested_incidents(tables.triaged(spark, small_dir),
+                                             tables.clean_incidents(spark, small_dir), updates)
     assert canonical(store.incidents().toPandas()) == canonical(expected.toPandas())
     weekly = expected.groupBy("week_start").count()
     got = {r.week_start: r.crime_count for r in store.weekly_counts().collect()}
