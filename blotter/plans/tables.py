@@ -89,6 +89,13 @@ def triaged(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(_stored[(spark.sparkContext.applicationId, folder.rstrip("/"))] + "/triage")
 
 
+def stored_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Where the stored tables of the extract lie: incidents, triage (counted rows), rejected."""
+    clean_incidents(spark, folder)
+    root = _stored[(spark.sparkContext.applicationId, folder.rstrip("/"))]
+    return {"incidents": root + "/incidents", "triage": root + "/triage", "rejected": root + "/rejected"}
+
+
 def rejected_path(spark: SparkSession, folder: str) -> str:
     """Where the quarantined rows of the stored clean table lie."""
     clean_incidents(spark, folder)
