@@ -256,17 +256,17 @@ def grid_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def grid_cell_risk_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly counts, growth, spike flag and risk per grid cell."""
-    return grid.grid_cell_risk_panel(tables.raw_reports(spark, folder))
+    return grid.cell_risk(tables.cell_counts(spark, folder))
 
 
 def top_risk_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The 1000 highest-risk spiking cell-weeks."""
-    return grid.top_risk_cells(grid.grid_cell_risk_panel(tables.raw_reports(spark, folder)), 1000)
+    return grid.top_risk_cells(grid.cell_risk(tables.cell_counts(spark, folder)), 1000)
 
 
 def cell_spike_total(spark: SparkSession, folder: str) -> DataFrame:
     """Cells, cell-weeks and spiking cell-weeks."""
-    return grid.cell_spike_total(grid.grid_cell_risk_panel(tables.raw_reports(spark, folder)))
+    return grid.cell_spike_total(grid.cell_risk(tables.cell_counts(spark, folder)))
 
 
 # Exports ------------------------------------------------------------------

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from blotter.operators.cleaning import CLEAN_COLUMNS, clean_from_triage, rejected_from_triage, triage, type_raw
+from blotter.operators.grid import cell_week_counts, grid_points
 from blotter.sources.incidents import read_table
 from blotter.storage import run_folder
 
@@ -39,7 +40,7 @@ CLEAN_SCHEMA = T.StructType([
 ])
 
 _lock = threading.Lock()
-_stored: dict[tuple[str, str], str] = {}
+_stored: dict[tuple, str] = {}
 
 
 def raw_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,6 +90,28 @@ def triaged(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(_stored[(spark.sparkContext.applicationId, folder.rstrip("/"))] + "/triage")
 
 
+def cell_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored raw-row counts per grid cell and week of the uncleaned extract.
+
+    The grid job's only pass over the raw extract; the risk panel, its top
+    cells and totals are windows and filters over this table.
+    """
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), "cells")
+    with _lock:
+        path = _stored.get(key)
+        if path is None:
+            path = run_folder(spark, "cell_counts")
+            cell_week_counts(grid_points(raw_reports(spark, folder))).write.mode("errorifexists").parquet(path)
+            _stored[key] = path
+    return spark.read.parquet(path)
+
+
+def cell_counts_path(spark: SparkSession, folder: str) -> str:
+    """Where :func:`cell_counts` stored the grid counts."""
+    cell_counts(spark, folder)
+    return _stored[(spark.sparkContext.applicationId, folder.rstrip("/"), "cells")]
+
+
 def stored_paths(spark: SparkSession, folder: str) -> dict[str, str]:
     """Where the stored tables of the extract lie: incidents, triage (counted rows), rejected."""
     clean_incidents(spark, folder)
