@@ -23,7 +23,8 @@ SELECT 'deploy' AS topic, (SELECT pddistrict FROM td) AS subject,
     lpad(CAST(((SELECT hour FROM ph) + 2) % 24 AS VARCHAR), 2, '0') || ':00' AS detail,
     CAST(NULL AS BIGINT) AS value
 UNION ALL
-SELECT 'monitor', '2.0', NULL, (SELECT count(*) FILTER (WHERE is_spike) FROM report)
+SELECT 'monitor', CASE WHEN (SELECT count(*) FROM clean) > 0 THEN '2.0' END, NULL,
+    (SELECT count(*) FILTER (WHERE is_spike) FROM report)
 UNION ALL
 SELECT 'focus', (SELECT category FROM pc), NULL, (SELECT n FROM pc)"""
 

@@ -66,6 +66,7 @@ SELECT selection_id, 'deploy' AS topic, top_district AS subject,
     CAST(NULL AS BIGINT) AS value
 FROM joined
 UNION ALL
-SELECT selection_id, 'monitor', printf('%.1f', threshold), NULL, anomalous_weeks FROM joined
+SELECT selection_id, 'monitor', CASE WHEN total_crimes > 0 THEN printf('%.1f', threshold) END, NULL,
+    anomalous_weeks FROM joined
 UNION ALL
 SELECT selection_id, 'focus', top_category, NULL, top_category_count FROM joined"""

@@ -144,6 +144,9 @@ def test_midnight_window_and_empty_selection(spark):
     row = reports.kpi_summary(empty).collect()[0]
     assert (row.total_crimes, row.weeks_tracked, row.anomalous_weeks) == (0, 0, 0)
     assert row.top_district is None and row.peak_hour is None
+    none = {r.topic: r for r in reports.recommendations(empty).collect()}
+    assert none["monitor"].subject is None and none["monitor"].value == 0
+    assert none["focus"].subject is None and none["focus"].value is None
     assert cleaning.filter_incidents(clean).count() == 1
 
 
