@@ -56,7 +56,7 @@ def weekly_anomalies(counts: DataFrame, threshold: float | Column = DEFAULT_THRE
     out = (counts
            .withColumn("prev_week", prev)
            .withColumn("delta", n - F.col("prev_week"))
-           .withColumn("pct_change", round_half_even(F.col("delta") / F.col("prev_week") * 100.0, 2))
+           .withColumn("pct_change", round_half_even(F.try_divide(F.col("delta"), F.col("prev_week")) * 100.0, 2))
            .withColumn("z_score", z)
            .withColumn("rolling_mean", F.when(F.count(n).over(frame) == 4, F.avg(n).over(frame))))
     is_spike, kind = classify(F.col("z_score"), threshold)
@@ -70,14 +70,30 @@ def weekly_anomaly_report(clean: DataFrame, threshold: float | Column = DEFAULT_
     return weekly_anomalies(weekly_counts(clean, by), threshold, by)
 
 
-def weekly_spike_table(report: DataFrame) -> DataFrame:
-    """Anomalous weeks, most extreme |z| first (ties by week), numbered from 1."""
+def weekly_spike_table(report: DataFrame, order: str = "magnitude", n: int | None = None) -> DataFrame:
+    """Anomalous weeks numbered from 1.
+
+    ``order="magnitude"`` puts the most extreme |z| first (ties by week), as
+    the dashboard lists them; ``order="time"`` lists them by week, as the
+    batch report does with its first ``n``.
+    """
     spikes = report.where("is_spike")
-    order = Window.orderBy(F.abs(F.col("z_score")).desc(), F.col("week_start").asc())
-    return spikes.select(
-        F.row_number().over(order).alias("position"),
+    if order == "magnitude":
+        ranking = Window.orderBy(F.abs(F.col("z_score")).desc(), F.col("week_start").asc())
+    elif order == "time":
+        ranking = Window.orderBy(F.col("week_start").asc())
+    else:
+        raise ValueError("order must be 'magnitude' or 'time'")
+    table = spikes.select(
+        F.row_number().over(ranking).alias("position"),
         "week_start", "crime_count", "prev_week", "pct_change", "z_score", "spike_type",
     )
+    return table if n is None else table.where(F.col("position") <= n)
+
+
+def sort_by_time(frame: DataFrame, column: str = "week_start") -> DataFrame:
+    """Chronological order, for output only (weeks, or incidents by ``dates``)."""
+    return frame.orderBy(F.col(column).asc_nulls_first())
 
 
 def worst_spike_week(report: DataFrame) -> DataFrame:

@@ -176,3 +176,12 @@ def test_dirty_csv_round_trip(spark, scratch_dir):
     assert rejected.count() + clean.count() == 10
     addresses = {r.address for r in typed.collect()}
     assert addresses == {'100 Block of "OAK", ST'}
+
+
+def test_spike_table_orders(spark):
+    counts = weeks(spark, [20] * 10 + [0, 40])
+    report = weekly.weekly_anomalies(counts)
+    by_size = weekly.weekly_spike_table(report).orderBy("position").collect()
+    by_time = weekly.weekly_spike_table(report, "time", 1).collect()
+    assert [r.spike_type for r in by_size] == ["LOW", "HIGH"]
+    assert len(by_time) == 1 and by_time[0].week_start == MONDAY + dt.timedelta(weeks=10)
