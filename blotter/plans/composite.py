@@ -92,7 +92,7 @@ def notebook_batch_run(spark: SparkSession, folder: str) -> DataFrame:
     report = weekly.weekly_anomaly_report(clean)
     ranking = districts.district_ranking_report(clean)
     points = clean.select("x", "y")
-    elbow = clustering.elbow_curve(points, range(2, 16), 5, 42)
+    elbow = hotspots.elbow(spark, folder, tuple(range(2, 16)), 5, 42)
     fit = hotspots.hotspot_fit(spark, folder, k=8, restarts=10, seed=42)
     labelled = clustering.assign_clusters(points, fit)
     largest = clustering.largest_cluster(clustering.cluster_sizes(labelled))

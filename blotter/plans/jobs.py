@@ -325,7 +325,7 @@ def largest_cluster(spark: SparkSession, folder: str) -> DataFrame:
 
 def elbow_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Best inertia for each k from 2 to 15 (5 restarts each)."""
-    return clustering.elbow_curve(hotspots.fit_points(spark, folder), range(2, 16), 5, 42)
+    return hotspots.elbow(spark, folder, tuple(range(2, 16)), 5, 42)
 
 
 def sampled_hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
