@@ -28,19 +28,6 @@ def expand_counts(frame: DataFrame, copies: Column | str, chunk: int = EXPAND_CH
             .select(*cols))
 
 
-def ordered_position(order: list[Column], partition: list[str] | tuple = ()) -> Column:
-    """1, 2, ... by ``order`` within each partition (use on aggregates only)."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
-    return F.row_number().over(w)
-
-
-def single_row(frame: DataFrame, *columns: str) -> list[Column]:
-    """Columns of a one-row result as scalar subqueries, null when it is empty."""
-    return [frame.select(c).scalar().alias(c) for c in columns]
-
-
 # Largest table (in rows) that is broadcast to every task after a size check.
 BROADCAST_ROW_LIMIT = 2_000_000
 

@@ -8,7 +8,6 @@ both are read as text and typed by :func:`blotter.operators.cleaning.type_raw`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.operators.cleaning import type_raw
@@ -60,8 +59,3 @@ def read_incident_csv(spark: SparkSession, folder: str) -> DataFrame:
     schema = T.StructType([T.StructField(h, T.StringType()) for h in header])
     text = spark.read.options(**CSV_OPTIONS).schema(schema).csv(folder)
     return type_raw(text)
-
-
-def raw_rows(frame: DataFrame) -> DataFrame:
-    """The nine raw columns of a table that also carries other columns."""
-    return frame.select(*[F.col(h) for h in RAW_HEADERS])
