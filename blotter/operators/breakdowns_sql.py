@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the breakdown queries."""
+"""SQL (DuckDB dialect) stating what these jobs return: the breakdown queries."""
 
 from blotter.operators.cleaning_sql import CLEAN_CTE, _WS
 

@@ -1,8 +1,8 @@
-"""Reference SQL (DuckDB dialect) for the cleaning queries.
+"""SQL (DuckDB dialect) stating what these jobs return: the cleaning queries.
 
 Each constant is a complete query over the raw table ``crime_reports``; the
 tests run it in DuckDB and compare it with the Spark operators.  The ``*_CTE``
-strings are building blocks that the other reference queries reuse.
+strings are building blocks that the other SQL definitions reuse.
 """
 
 # Unicode White_Space characters as an RE2 class.
@@ -69,7 +69,7 @@ def clean_select(source: str, extra: str = "") -> str:
     FROM {source}"""
 
 
-# clean: the clean incident table, usable as a CTE by other reference queries.
+# clean: the clean incident table, usable as a CTE by the other SQL definitions.
 CLEAN_CTE = f"""{TRIAGE_CTE},
 clean AS ({clean_select("groups WHERE reason IS NULL")})"""
 

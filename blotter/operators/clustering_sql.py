@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the coordinate scaling of the hotspot fit."""
+"""SQL (DuckDB dialect) stating what these jobs return: the coordinate scaling of the hotspot fit."""
 
 from blotter.operators.cleaning_sql import CLEAN_CTE
 

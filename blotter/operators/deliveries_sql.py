@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for merging delivery files, as batch definitions."""
+"""SQL (DuckDB dialect) stating what these jobs return: merging delivery files, as batch definitions."""
 
 from blotter.operators.cleaning_sql import (
     CLEAN_CTE,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the district and crime-web queries."""
+"""SQL (DuckDB dialect) stating what these jobs return: the district and crime-web queries."""
 
 from blotter.operators.cleaning_sql import CLEAN_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the grid risk queries."""
+"""SQL (DuckDB dialect) stating what these jobs return: the grid risk queries."""
 
 from blotter.operators.cleaning_sql import GRID_POINTS_SQL
 

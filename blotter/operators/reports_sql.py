@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the headline, insight and recommendation rows."""
+"""SQL (DuckDB dialect) stating what these jobs return: the headline, insight and recommendation rows."""
 
 from blotter.operators.cleaning_sql import CLEAN_CTE, _WS
 from blotter.operators.weekly_sql import weekly_report_cte

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the per-selection queries."""
+"""SQL (DuckDB dialect) stating what these jobs return: the per-selection queries."""
 
 from blotter.operators.cleaning_sql import CLEAN_CTE, _WS
 from blotter.operators.districts_sql import district_report_cte

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the weekly anomaly queries."""
+"""SQL (DuckDB dialect) stating what these jobs return: the weekly anomaly queries."""
 
 from blotter.operators.cleaning_sql import CLEAN_CTE
 

@@ -110,7 +110,7 @@ def test_cell_formulas(spark):
 
 
 def test_cliques(spark):
-    # Three categories dominating 3, 2 and 1 districts.
+    # Made-up districts: three categories dominating 3, 2 and 1 of them.
     rows = [("D1", "A"), ("D2", "A"), ("D3", "A"), ("D4", "B"), ("D5", "B"), ("D6", "C")]
     clean = spark.createDataFrame([(d, c, 37.7, -122.4) for d, c in rows],
                                   "pddistrict string, category string, y double, x double")
@@ -132,6 +132,7 @@ def test_pivot_null_and_zero(spark):
 
 
 def test_midnight_window_and_empty_selection(spark):
+    # One made-up incident at 23:00.
     clean = spark.createDataFrame(
         [(dt.datetime(2021, 1, 4, 23), "A/B", "D1", "Monday", 23, dt.date(2021, 1, 4), 37.7, -122.4, 2021)],
         "dates timestamp_ntz, category string, pddistrict string, dayofweek string, hour int, "

@@ -1,4 +1,4 @@
-"""Every job with reference SQL matches DuckDB on the small tables and the odd-rows copy."""
+"""Every job with an SQL definition matches DuckDB on the small tables and the odd-rows copy."""
 
 from __future__ import annotations
 
