@@ -81,7 +81,8 @@ def weekday_counts(clean: DataFrame) -> DataFrame:
     spark = clean.sparkSession
     counts = (clean.where(F.col("dayofweek").isin(*WEEKDAYS))
               .groupBy("dayofweek").agg(F.count(F.lit(1)).alias("crime_count")))
-    return (weekday_dimension(spark).join(counts, "dayofweek", "left")
+    # counts has at most seven rows, one per weekday name kept above.
+    return (weekday_dimension(spark).join(F.broadcast(counts), "dayofweek", "left")
             .select("day_index", "dayofweek",
                     F.coalesce(F.col("crime_count"), F.lit(0)).cast("bigint").alias("crime_count")))
 
@@ -97,7 +98,8 @@ def day_hour_matrix(clean: DataFrame) -> DataFrame:
              .groupBy("dayofweek").pivot("hour", list(HOURS)).agg(F.count("category")))
     hours = [F.col(f"`{h}`").alias(f"h{h:02d}") for h in HOURS]
     pivot = pivot.select("dayofweek", *hours)
-    return (weekday_dimension(spark).join(pivot, "dayofweek", "left")
+    # pivot has at most seven rows, one per weekday name kept above.
+    return (weekday_dimension(spark).join(F.broadcast(pivot), "dayofweek", "left")
             .select("day_index", "dayofweek", *[f"h{h:02d}" for h in HOURS]))
 
 
