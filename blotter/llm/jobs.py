@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.llm import bpe
+from blotter.llm import bpe, shards
 from blotter.llm.corpus import read_table
 
 
@@ -17,3 +17,8 @@ def encode_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return bpe.encoding_digests(read_table(spark, folder, "documents"), vocabulary)
+
+
+def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in one of 16 shards of near equal size."""
+    return shards.shard_by_bytes(read_table(spark, folder, "documents"))
