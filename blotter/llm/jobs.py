@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.llm import bpe, shards
+from blotter.llm import bpe, shards, sketches
 from blotter.llm.corpus import read_table
 
 
@@ -22,3 +22,8 @@ def encode_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in one of 16 shards of near equal size."""
     return shards.shard_by_bytes(read_table(spark, folder, "documents"))
+
+
+def fingerprint_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, compared with an edited copy and the next document."""
+    return sketches.compare_with_edits(read_table(spark, folder, "documents"))
