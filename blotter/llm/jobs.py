@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.llm import bpe, shards, sketches
+from blotter.llm import bpe, secrets, shards, sketches
 from blotter.llm.corpus import read_table
 
 
@@ -27,3 +27,8 @@ def shard_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, compared with an edited copy and the next document."""
     return sketches.compare_with_edits(read_table(spark, folder, "documents"))
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets of every document, with models trained on those the corpus shows."""
+    return secrets.secret_report(read_table(spark, folder, "documents"))
