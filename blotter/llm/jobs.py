@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.llm import bpe, secrets, shards, sketches
+from blotter.llm import bpe, secrets, shards, sketches, toxicity
 from blotter.llm.corpus import read_table
 
 
@@ -32,3 +32,8 @@ def fingerprint_corpus(spark: SparkSession, folder: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets of every document, with models trained on those the corpus shows."""
     return secrets.secret_report(read_table(spark, folder, "documents"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learnt from the labels outside one fold in five."""
+    return toxicity.score_held_out(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
