@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -49,6 +50,65 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8, stop - start, start), offsets.astype(np.int64) - start
 
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_PLACES = np.random.Generator(np.random.PCG64(11)).integers(0, 1 << 63, 1024, np.uint64) * np.uint64(2) + np.uint64(1)
+#: ASCII white space, as a table by byte.
+SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: Every ASCII character that is neither letter nor digit.
+MARKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
+
+@dataclasses.dataclass
+class Words:
+    """The words of a block of texts, in order: 64-bit hashes and byte ranges.
+
+    The words of text ``i`` are those from ``rows[i]`` to ``rows[i + 1]``.
+    """
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    rows: np.ndarray
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit sums evenly, in place."""
+    values ^= values >> np.uint64(31)
+    values *= np.uint64(0x9E3779B97F4A7C15)
+    values ^= values >> np.uint64(29)
+    return values
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> Words:
+    """Hash every word of the texts, with A-Z in lower case; ``separators`` is a table by byte."""
+    inside = ~separators[data]
+    joined = np.zeros(len(data) + 1, bool)  # whether a byte goes on with the word before it
+    joined[1:-1] = inside[1:] & inside[:-1]
+    joined[offsets] = False
+    starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+    rows = np.searchsorted(starts, offsets)
+    if not len(starts):
+        return Words(np.empty(0, np.uint64), starts, ends, rows)
+    place = np.arange(starts[0], len(data), dtype=np.int32)
+    place -= np.repeat(starts.astype(np.int32), np.diff(starts, append=len(data)))
+    place &= 1023
+    values = _PLACES[place]
+    values *= (_LOWER[data[starts[0]:]] + np.uint64(1)) * inside[starts[0]:]
+    return Words(mix(np.add.reduceat(values, starts - starts[0])), starts, ends, rows)
+
+
+def word_runs(hashes: np.ndarray, length: int) -> np.ndarray:
+    """The hash of each run of ``length`` successive words."""
+    count = len(hashes) - length + 1
+    if count < 1:
+        return np.empty(0, np.uint64)
+    total = hashes[:count] * _PLACES[0]
+    for k in range(1, length):
+        total += hashes[k:k + count] * _PLACES[k]
+    return mix(total)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], text_col: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``BLOCK_BYTES`` of text, or one row."""
     for batch in batches:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.llm import bpe, secrets, shards, sketches, toxicity
+from blotter.llm import bpe, contamination, secrets, shards, sketches, toxicity
 from blotter.llm.corpus import read_table
 
 
@@ -37,3 +37,8 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, learnt from the labels outside one fold in five."""
     return toxicity.score_held_out(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def find_benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document repeats, whole or edited."""
+    return contamination.find_copies(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
