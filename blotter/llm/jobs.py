@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.llm import bpe, contamination, secrets, shards, sketches, toxicity
+from blotter.llm import bpe, contamination, near_duplicates, secrets, shards, sketches, toxicity
 from blotter.llm.corpus import read_table
 
 
@@ -42,3 +42,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def find_benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item that a document repeats, whole or edited."""
     return contamination.find_copies(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates, by overlap of five-word shingles."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
