@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.llm import bpe, contamination, near_duplicates, secrets, shards, sketches, toxicity
+from blotter.llm import bpe, class_model, contamination, near_duplicates, secrets, shards, sketches, toxicity
 from blotter.llm.corpus import read_table
 
 
@@ -47,3 +47,8 @@ def find_benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates, by overlap of five-word shingles."""
     return near_duplicates.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a class model of the corpus outside one fold in seven."""
+    return class_model.score_held_out(read_table(spark, folder, "documents"))
