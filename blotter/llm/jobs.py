@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.llm import bpe, class_model, contamination, near_duplicates, secrets, shards, sketches, toxicity
+from blotter.llm import bpe, class_model, contamination, near_duplicates, repeats, secrets, shards, sketches, toxicity
 from blotter.llm.corpus import read_table
 
 
@@ -52,3 +52,8 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def score_language(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability under a class model of the corpus outside one fold in seven."""
     return class_model.score_held_out(read_table(spark, folder, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps once passages of earlier documents are cut."""
+    return repeats.repeat_report(read_table(spark, folder, "documents"))

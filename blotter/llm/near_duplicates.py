@@ -190,7 +190,7 @@ def _candidates(ids: np.ndarray, sizes: np.ndarray, bits: np.ndarray, labels: np
     return tuple(np.concatenate(pairs).T)
 
 
-def _map_groups(rows: DataFrame, function: Callable[[pa.Table], pa.RecordBatch | None], schema: str) -> DataFrame:
+def map_groups(rows: DataFrame, function: Callable[[pa.Table], pa.RecordBatch | None], schema: str) -> DataFrame:
     """Apply ``function`` to the rows of one or more whole groups at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,7 +226,7 @@ def _pairs(members: DataFrame, partners: int | None) -> DataFrame:
         a, b = (np.concatenate(side) for side in zip(*out))
         return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    return _map_groups(members, search, "a bigint, b bigint").distinct()
+    return map_groups(members, search, "a bigint, b bigint").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -132,6 +132,15 @@ def _mean_ratio(value: Column, model: list[float]) -> Column:
     return total / pairs
 
 
+def _secrets(text: Column, model: list[float] | None) -> Column:
+    """Known secrets, and random-looking runs that overlap none of them, by start."""
+    if model is None:
+        return _known(text)
+    random = F.filter(_spans(text, CANDIDATE, 3), lambda s: _mean_ratio(s["value"], model) >= LEAST_RATIO)
+    return _with(F.struct(_known(text).alias("known"), random.alias("random")), lambda both: F.array_sort(
+        F.concat(both["known"], _outside(both["random"], both["known"]))))
+
+
 def find_secrets(docs: DataFrame, model: list[float] | None) -> DataFrame:
     """``docs`` with ``secrets``: spans of ``start``, ``kind`` (an index in ``KINDS``), ``end`` and ``value``.
 
@@ -140,18 +149,14 @@ def find_secrets(docs: DataFrame, model: list[float] | None) -> DataFrame:
     A null or empty text has no spans, and an existing column ``secrets`` is
     replaced.  Rows are never moved, dropped or joined.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    if model is None:
-        return docs.withColumn("secrets", _known(text))
-    random = _with(text, lambda t: F.filter(_spans(t, CANDIDATE, 3), lambda s: _mean_ratio(s["value"], model) >= LEAST_RATIO))
-    return docs.withColumn("secrets", _with(F.struct(_known(text).alias("known"), random.alias("random")), lambda both: (
-        F.array_sort(F.concat(both["known"], _outside(both["random"], both["known"]))))))
+    return docs.withColumn("secrets", _secrets(F.coalesce(F.col("text").cast("string"), F.lit("")), model))
 
 
 def mask_secrets(docs: DataFrame, model: list[float] | None, mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``mask``; overlapping spans become one.
 
-    Texts without secrets, null ones included, stay as they are.
+    Texts without secrets, null ones included, stay as they are, and so do all
+    other columns.
     """
     text = F.col("text")
 
@@ -161,10 +166,12 @@ def mask_secrets(docs: DataFrame, model: list[float] | None, mask: str = "[SECRE
         return F.struct(F.greatest(seen["at"], span["end"]).alias("at"),
                         F.when(apart, F.concat(seen["out"], gap, F.lit(mask))).otherwise(seen["out"]).alias("out"))
 
-    masked = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                         lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
-    found = find_secrets(docs, model)
-    return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(text)).drop("secrets")
+    def masked(found: Column) -> Column:
+        changed = F.aggregate(found, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
+                              lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
+        return F.when(F.size(found) > 0, changed).otherwise(text)
+
+    return docs.withColumn("text", _with(_secrets(F.coalesce(text, F.lit("")), model), masked))
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
