@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from blotter.llm import corpus
 
 LONG_WORD = 400
-#: Encoded words kept by each Python worker before it starts afresh.
-CACHED_WORDS = 300_000
+#: Encoded words kept by each Python worker, in two halves; the older half goes when both are full.
+CACHED_WORDS = 800_000
 NO_RANK = 1 << 40
 WORD_END = "</w>"
 SCHEMA = "doc_id bigint, token_ids binary, decoded string"
@@ -65,6 +65,7 @@ class Encoder:
         # str.split() also splits at these four, which are not white space in Unicode.
         self.separators = regex.compile("[\x1c-\x1f]")
         self.cache: dict[str, tuple[bytes, str]] = {}
+        self.older: dict[str, tuple[bytes, str]] = {}
 
     def merge(self, word: str) -> list[str]:
         """The tokens of one word."""
@@ -73,25 +74,17 @@ class Encoder:
         bounds = [*range(size), len(text)]
         if size > LONG_WORD:
             return self._merge_long(text, bounds)
-        ranks = self.ranks
-
-        def rank(i: int) -> int:
-            if i < 0 or i + 2 >= len(bounds):
-                return NO_RANK
-            middle = bounds[i + 1]
-            return ranks.get((text[bounds[i]:middle], text[middle:bounds[i + 2]]), NO_RANK)
-
-        adjacent = [rank(i) for i in range(size - 1)]
-        while adjacent:
-            least = min(adjacent)
-            if least == NO_RANK:
-                break
+        find = self.ranks.get
+        adjacent = [find(pair, NO_RANK) for pair in zip(text[:size - 1], [*text[1:size - 1], text[size - 1:]])]
+        while adjacent and (least := min(adjacent)) != NO_RANK:
             at = adjacent.index(least)
             del bounds[at + 1], adjacent[at]
+            low, high = bounds[at], bounds[at + 1]
+            merged = text[low:high]
             if at < len(adjacent):
-                adjacent[at] = rank(at)
+                adjacent[at] = find((merged, text[high:bounds[at + 2]]), NO_RANK)
             if at:
-                adjacent[at - 1] = rank(at - 1)
+                adjacent[at - 1] = find((text[bounds[at - 1]:low], merged), NO_RANK)
         return [text[a:b] for a, b in zip(bounds, bounds[1:])]
 
     def _merge_long(self, text: str, bounds: list[int]) -> list[str]:
@@ -147,10 +140,11 @@ class Encoder:
             for chunk in chunks:
                 found = cache.get(chunk)
                 if found is None:
-                    found = self._chunk(chunk)
+                    found = self.older.get(chunk) or self._chunk(chunk)
                     if len(chunk) <= 64:
-                        if len(cache) >= CACHED_WORDS:
-                            cache.clear()
+                        if len(cache) >= CACHED_WORDS // 2:
+                            self.older, self.cache = cache, {}
+                            cache = self.cache
                         cache[chunk] = found
                 ids.append(found[0])
                 decoded.append(found[1])
