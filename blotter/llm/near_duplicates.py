@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm import corpus
@@ -89,16 +89,17 @@ def describe(docs: DataFrame) -> DataFrame:
     return corpus.map_blocks(docs, run, "doc_id bigint, n_shingles bigint, set_id bigint, bitmap binary, first array<bigint>")
 
 
-def _groups(described: DataFrame) -> DataFrame:
-    """Which sets meet in which ``group``: those sharing a first shingle.
+def _groups(sets: DataFrame) -> DataFrame:
+    """Which documents meet in which ``group``: those sharing a first shingle.
 
-    Shingles shared by the same sets make one group, not many.
+    Shingles shared by the same documents make one group, not many.  Shingles
+    are told apart by 40 bits here; a chance match only adds a comparison.
     """
-    rows = (described.where("set_id is not null").select(F.explode("first").alias("shingle"), "set_id")
-            .repartition("shingle").distinct())
-    each = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("x"),
-                                       F.bit_xor(F.xxhash64("set_id", F.lit(1))).alias("y")).where("n > 1")
-    return rows.join(each, "shingle").select(F.xxhash64("n", "x", "y").alias("group"), "set_id").distinct()
+    every = Window.partitionBy("shingle")
+    rows = sets.select(F.explode("first").alias("shingle"), "doc_id").withColumn("shingle", F.shiftrightunsigned("shingle", 24))
+    return (rows.select("doc_id", F.count("*").over(every).alias("n"), F.bit_xor(F.xxhash64("doc_id")).over(every).alias("x"),
+                        F.bit_xor(F.xxhash64("doc_id", F.lit(1))).over(every).alias("y"))
+            .where("n > 1").select(F.xxhash64("n", "x", "y").alias("group"), "doc_id").distinct())
 
 
 def _may_link(sizes_a: np.ndarray, sizes_b: np.ndarray, most: np.ndarray) -> np.ndarray:
@@ -213,10 +214,10 @@ def map_groups(rows: DataFrame, function: Callable[[pa.Table], pa.RecordBatch |
 
 
 def _pairs(members: DataFrame, partners: int | None) -> DataFrame:
-    """Distinct pairs ``a < b`` of set ids to check."""
+    """Distinct pairs ``a < b`` of documents to check."""
 
     def search(table: pa.Table) -> pa.RecordBatch | None:
-        ids, sizes, labels, group = (table.column(c).to_numpy() for c in ("set_id", "n_shingles", "label", "group"))
+        ids, sizes, labels, group = (table.column(c).to_numpy() for c in ("doc_id", "n_shingles", "label", "group"))
         bits = np.frombuffer(b"".join(table.column("bitmap").to_pylist()), np.uint64).reshape(len(ids), -1)
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(ids)]
         out = []
@@ -254,45 +255,48 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Words
     are separated by ASCII white space, with A-Z in lower case; fewer than five
     words are one shingle.  A text without words, null ones included, has no shingles and is
-    linked with nothing.  Equal texts always share a component, and rows that
-    repeat an id each give a row.  An empty table gives no rows.
+    linked with nothing.  Equal texts always share a component, and so do rows
+    that repeat an id.  An empty table gives no rows.
     """
     docs = corpus.texts(docs)
     described = corpus.stored(describe(docs), "shingle-sets")
-    sets = described.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap"))
-    members = corpus.stored(_groups(described).join(sets.drop("doc_id"), "set_id"), "members")
+    # One document stands for all with the same set.
+    equal = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    copies = corpus.stored(described.select("doc_id", "set_id").join(equal.where("n > 1"), "set_id")
+                           .where("doc_id > first_id").select("doc_id", "first_id"), "copies")
+    sets = described.where("set_id is not null").join(copies, "doc_id", "left_anti")
+    members = corpus.stored(_groups(sets).join(sets.select("doc_id", "n_shingles", "bitmap"), "doc_id"), "members")
     links = labels = full = None
     for partners in PARTNERS:
-        found = members.withColumn("label", F.col("set_id")) if labels is None else members.join(
-            labels, members["set_id"] == labels["id"], "left").select(
-                *(members[c] for c in members.columns), F.coalesce("label", "set_id").alias("label"))
+        found = members.withColumn("label", F.col("doc_id"))
         if labels is not None:
-            open_groups = found.groupBy("group").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
-            found = found.join(open_groups.select("group"), "group", "left_semi")
+            found = members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+                "label", F.coalesce("label", "doc_id"))
+            unsettled = found.groupBy("group").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
+            found = found.join(unsettled.select("group"), "group", "left_semi")
         pairs = corpus.stored(_pairs(found, partners), "pairs")
-        if full is None:  # the first pairs hold every set of later ones
-            full = _full_sets(docs, sets, pairs)
+        if full is None:  # the first pairs hold every document of later ones
+            full = _full_sets(docs, pairs)
         a, b = full.toDF("a", "set_a"), full.toDF("b", "set_b")
         shared = F.size(F.array_intersect("set_a", "set_b"))
-        linked = (pairs.join(a, "a").join(b, "b")
-                  .where(100 * shared >= PERCENT * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"))
-        links = corpus.stored(linked if links is None else links.union(linked), "links")
-        labels = components(links)
-    named = described.join(labels, described["set_id"] == labels["id"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("label", "set_id").alias("label"))
-    least = named.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("least"))
-    return named.join(least, "label", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+        linked = corpus.stored(
+            pairs.join(a, "a").join(b, "b")
+            .where(100 * shared >= PERCENT * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"), "links")
+        if labels is None or linked.limit(1).count():
+            links = linked if links is None else links.union(linked)
+            labels = components(links)
+    first = F.coalesce("first_id", "doc_id")
+    return (described.select("doc_id", "n_shingles").join(copies.distinct(), "doc_id", "left").withColumn("id", first)
+            .join(labels, "id", "left").select("doc_id", "n_shingles", F.coalesce("label", "id").alias("component_id")))
 
 
-def _full_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``set_id`` and all shingles of the sets in ``pairs``, each from one document."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = sets.join(ids, "set_id").select("doc_id", "set_id")
+def _full_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``doc_id`` and all shingles of the documents in ``pairs``."""
+    wanted = corpus.stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
 
     def run(block: pa.RecordBatch) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [block.column("set_id"), pa.array([s.view(np.int64) for s in _sets(block)], pa.list_(pa.int64()))], ["set_id", "shingles"])
+            [block.column("doc_id"), pa.array([s.view(np.int64) for s in _sets(block)], pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
-    rows = docs.join(wanted, "doc_id").select("set_id", "text")
-    return corpus.stored(corpus.map_blocks(rows, run, "set_id bigint, shingles array<bigint>"), "full-sets")
+    rows = docs.join(wanted, "doc_id", "left_semi")
+    return corpus.stored(corpus.map_blocks(rows, run, "doc_id bigint, shingles array<bigint>"), "full-sets")
