@@ -16,7 +16,7 @@ WHITESPACE_CHARS = (
 )
 
 # A plain decimal number: optional sign, digits with an optional point.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
 def normalize_header(name: str) -> str:

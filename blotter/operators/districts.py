@@ -58,7 +58,7 @@ def district_ranking(stats: DataFrame, by: Sequence[str] = (), hotspot_z: float
            .withColumn("rank", F.row_number().over(_by_total(by)))
            .withColumn("pct", round_half_even(F.try_divide(total, F.sum(total).over(whole)) * 100.0, 2))
            .withColumn("z_score", exact_zscore(total, n, F.sum(total.cast(EXACT)).over(whole),
-                                               F.sum((total * total).cast(EXACT)).over(whole)))
+                                               F.sum(total.cast(EXACT) * total.cast(EXACT)).over(whole)))
            .withColumn("is_hotspot", F.coalesce(F.col("z_score") > hotspot_z, F.lit(False)))
            .withColumn("radius", lo + (total - F.min(total).over(whole)) / spread * (hi - lo))
            .withColumn("ratio", ratio)

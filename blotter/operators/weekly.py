@@ -52,7 +52,7 @@ def weekly_anomalies(counts: DataFrame, threshold: float | Column = DEFAULT_THRE
     prev = F.lag(n).over(order)
     z = exact_zscore(n, F.count(F.lit(1)).over(whole),
                      F.sum(n.cast(EXACT)).over(whole),
-                     F.sum((n * n).cast(EXACT)).over(whole))
+                     F.sum(n.cast(EXACT) * n.cast(EXACT)).over(whole))
     out = (counts
            .withColumn("prev_week", prev)
            .withColumn("delta", n - F.col("prev_week"))

@@ -57,22 +57,23 @@ def dashboard_refresh(spark: SparkSession, folder: str, selection_id: int | None
     ranking = districts.district_ranking_report(clean)
     dominant = web.dominant_categories(web.district_category_counts(clean))
     nodes = web.crime_web_nodes(dominant, web.web_categories(dominant, 5), ranking)
-    sample = sampling.exact_sample(clean.select("x", "y"), 40_000, 42)
-    fit = clustering.fit_kmeans(sample, sel["clusters_k"], (), 10, 42)
-    labelled = clustering.assign_clusters(sample, fit)
+    points = clean.select("x", "y")
+    fit = clustering.fit_kmeans(points, sel["clusters_k"], (), 10, 42)
+    labelled = clustering.assign_clusters(points, fit)
+    map_points = sampling.exact_sample(clean, 8_000, 7).select("x", "y")
     panels = {
         "headlines": reports.kpi_summary(clean, threshold),
         "weekly": report,
         "spikes": weekly.weekly_spike_table(report),
         "districts": ranking,
         "crime_web": web.crime_web_edges(nodes),
-        "heat_points": sampling.exact_sample(clean.select("y", "x"), 20_000, 1),
+        "heat_points": sampling.exact_sample(clean, 20_000, 1).select("y", "x"),
         "top_categories": breakdowns.top_categories(clean, sel["top_n"]),
         "weekdays": breakdowns.weekday_counts(clean),
         "day_hour": breakdowns.day_hour_matrix(clean),
         "yearly_trend": breakdowns.yearly_top_trend(clean, 5),
         "clusters": clustering.cluster_centroids(labelled),
-        "cluster_map": sampling.exact_sample(labelled, 8_000, 7),
+        "cluster_map": clustering.assign_clusters(map_points, fit),
         "insights": reports.insight_summary(
             clean, threshold, clustering.largest_cluster(clustering.cluster_sizes(labelled))),
         "recommendations": reports.recommendations(clean, threshold),

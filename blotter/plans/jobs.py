@@ -336,7 +336,9 @@ def sampled_hotspot_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_map_points(spark: SparkSession, folder: str) -> DataFrame:
     """8,000 sampled labelled points (seed 7) for drawing the cluster map."""
-    return sampling.exact_sample(_labelled(spark, folder), 8_000, 7)
+    # Whole incidents are sampled, so a busy address keeps its share of the points.
+    sample = sampling.exact_sample(tables.clean_incidents(spark, folder), 8_000, 7).select("x", "y")
+    return clustering.assign_clusters(sample, hotspots.hotspot_fit(spark, folder, k=8, restarts=10, seed=42))
 
 
 # Reports ------------------------------------------------------------------

@@ -52,6 +52,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder, in any store Spark can read."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def made_in_this_run(path: str) -> bool:
     """True when ``path`` came from :func:`run_folder` in this process."""
     with _lock:

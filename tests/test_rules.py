@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.calendar import iso_week_label, parse_timestamp, week_start
 from blotter.functions.numeric import round_half_even
-from blotter.functions.text import strip_unicode, title_word
-from blotter.operators import breakdowns, cleaning, districts, grid, reports, weekly, web
+from blotter.functions.text import strip_unicode, title_word, to_number
+from blotter.operators import breakdowns, cleaning, districts, grid, reports, sampling, weekly, web
 from blotter.sources.incidents import RAW_HEADERS, read_incident_csv, write_incident_csv
 
 MONDAY = dt.date(2021, 1, 4)
@@ -186,3 +186,23 @@ def test_spike_table_orders(spark):
     by_time = weekly.weekly_spike_table(report, "time", 1).collect()
     assert [r.spike_type for r in by_size] == ["LOW", "HIGH"]
     assert len(by_time) == 1 and by_time[0].week_start == MONDAY + dt.timedelta(weeks=10)
+
+
+def test_large_counts_have_z_scores(spark):
+    weeks = spark.sql("SELECT date'2024-01-01' + 7 * CAST(id AS INT) AS week_start, "
+                      "CAST(IF(id = 9, 200000000000, 100000000000) AS BIGINT) AS crime_count FROM range(10)")
+    scores = [r.z_score for r in weekly.weekly_anomalies(weeks).orderBy("week_start").collect()]
+    assert abs(scores[-1] - 3.0) < 1e-12 and all(abs(z + 1 / 3) < 1e-12 for z in scores[:-1])
+
+
+def test_trailing_line_breaks_are_no_numbers_or_times(spark):
+    frame = spark.createDataFrame([("37.7\n", "2024-01-01 10:00:00\n"), ("37.7", "2024-01-01 10:00:00")], "n string, t string")
+    got = frame.select(to_number(F.col("n")).isNull(), parse_timestamp(F.col("t")).isNull()).collect()
+    assert [tuple(r) for r in got] == [(True, True), (False, False)]
+
+
+def test_samples_keep_a_busy_address_in_proportion(spark):
+    # Made up: one point holds a third of all rows.
+    rows = spark.sql("SELECT id, IF(id % 3 = 0, 0.0D, id * 1.0D) AS x, 1.0D AS y FROM range(9000)")
+    sample = sampling.exact_sample(rows, 900, 7).select("x", "y")
+    assert 230 < sample.where("x = 0").count() < 370

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from blotter.operators import deliveries
-from blotter.plans import tables
+from blotter.plans import jobs, tables
 from blotter.streaming.ingest import IncidentStore, delivery_stream, ingest_deliveries
 
 from .helpers import canonical
@@ -48,3 +48,28 @@ def test_stream_resumes_and_merges_each_file_once(spark, small_dir, scratch_dir)
     got = {r.week_start: r.crime_count for r in store.weekly_counts().collect()}
     assert got == {r.week_start: r["count"] for r in weekly.collect()}
     assert store.rejected().count() + store.incidents().count() == raw.count() + updates.count()
+
+
+def test_deliveries_in_several_files(spark, small_dir, scratch_dir):
+    """A delivery in three files, one of them landing later, loses no row."""
+    raw = tables.raw_reports(spark, small_dir)
+    every = tables.raw_updates(spark, small_dir)
+    name = every.groupBy("delivery_file").count().orderBy(F.desc("count")).first().delivery_file
+    rows = every.where(F.col("delivery_file") == name).orderBy("Dates", "Address").toPandas()
+    landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/store"
+    store = IncidentStore(spark, root)
+    store.initialise(raw)
+    for parts in ((0, 1), (2, 0)):  # the first part lands twice
+        for part in parts:
+            spark.createDataFrame(rows.iloc[part::3], every.schema).coalesce(1).write.mode("append").parquet(landing)
+        stream = delivery_stream(spark, landing, "*.parquet", every.schema)
+        ingest_deliveries(stream, store, f"{root}/checkpoint").awaitTermination()
+    assert store.rejected().count() + store.incidents().count() == raw.count() + len(rows)
+
+
+def test_updates_stored_as_a_folder(spark, small_dir, scratch_dir):
+    """A table of many part files is merged like a single file."""
+    for table in ("crime_reports", "crime_report_updates"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{table}.parquet")
+    got, want = (jobs.ingest_report_deliveries(spark, d).toPandas() for d in (scratch_dir, small_dir))
+    assert canonical(got) == canonical(want)
