@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm import corpus
@@ -267,6 +267,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = described.where("set_id is not null").join(copies, "doc_id", "left_anti")
     members = corpus.stored(_groups(sets).join(sets.select("doc_id", "n_shingles", "bitmap"), "doc_id"), "members")
     links = labels = full = None
+    checked: list[DataFrame] = []
     for partners in PARTNERS:
         found = members.withColumn("label", F.col("doc_id"))
         if labels is not None:
@@ -274,14 +275,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                 "label", F.coalesce("label", "doc_id"))
             unsettled = found.groupBy("group").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
             found = found.join(unsettled.select("group"), "group", "left_semi")
-        pairs = corpus.stored(_pairs(found, partners), "pairs")
+        pairs = _pairs(found, partners)
+        for earlier in checked:
+            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
+        pairs = corpus.stored(pairs, "pairs")
+        checked.append(pairs)
         if full is None:  # the first pairs hold every document of later ones
             full = _full_sets(docs, pairs)
-        a, b = full.toDF("a", "set_a"), full.toDF("b", "set_b")
-        shared = F.size(F.array_intersect("set_a", "set_b"))
-        linked = corpus.stored(
-            pairs.join(a, "a").join(b, "b")
-            .where(100 * shared >= PERCENT * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"), "links")
+        linked = corpus.stored(_linked(pairs, full), "links")
         if labels is None or linked.limit(1).count():
             links = linked if links is None else links.union(linked)
             labels = components(links)
@@ -290,13 +291,38 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             .join(labels, "id", "left").select("doc_id", "n_shingles", F.coalesce("label", "id").alias("component_id")))
 
 
+def _linked(pairs: DataFrame, full: DataFrame) -> DataFrame:
+    """The ``pairs`` that are linked.
+
+    The low 16 bits of the shingles, a quarter of their size, first bound what
+    two sets can share; only the rest are compared in full.
+    """
+
+    def enough(shared: Column) -> Column:
+        return 100 * shared >= PERCENT * (F.col("n_a") + F.col("n_b") - shared)
+
+    brief = full.select("doc_id", "n", "spots")
+    most = F.least(F.col("n_a") - F.size(F.array_except("spots_a", "spots_b")),
+                   F.col("n_b") - F.size(F.array_except("spots_b", "spots_a")))
+    left = corpus.stored(pairs.join(brief.toDF("a", "n_a", "spots_a"), "a").join(brief.toDF("b", "n_b", "spots_b"), "b")
+                         .where(enough(most)).select("a", "b", "n_a", "n_b"), "close-pairs")
+    wanted = corpus.stored(left.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "close-ids")
+    sets = full.select("doc_id", "shingles").join(wanted, "doc_id", "left_semi")
+    return (left.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+            .where(enough(F.size(F.array_intersect("set_a", "set_b")))).select("a", "b"))
+
+
 def _full_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``doc_id`` and all shingles of the documents in ``pairs``."""
+    """Size ``n``, all ``shingles`` and their distinct low bits, ``spots``, of the documents in ``pairs``."""
     wanted = corpus.stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
 
     def run(block: pa.RecordBatch) -> pa.RecordBatch:
+        sets = [*_sets(block)]
+        spots = [np.unique(s.astype(np.uint16)).view(np.int16) for s in sets]
         return pa.RecordBatch.from_arrays(
-            [block.column("doc_id"), pa.array([s.view(np.int64) for s in _sets(block)], pa.list_(pa.int64()))], ["doc_id", "shingles"])
+            [block.column("doc_id"), pa.array([len(s) for s in sets], pa.int32()), pa.array(spots, pa.list_(pa.int16())),
+             pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc_id", "n", "spots", "shingles"])
 
     rows = docs.join(wanted, "doc_id", "left_semi")
-    return corpus.stored(corpus.map_blocks(rows, run, "doc_id bigint, shingles array<bigint>"), "full-sets")
+    return corpus.stored(corpus.map_blocks(
+        rows, run, "doc_id bigint, n int, spots array<smallint>, shingles array<bigint>"), "full-sets")
