@@ -43,16 +43,15 @@ def sketch(text: Column) -> Column:
         few = F.size(shingles) <= ALL_UP_TO
         return F.struct(
             F.when(few, 1).otherwise(KEPT_OF).alias("kept_of"),
-            F.array_sort(F.array_distinct(F.when(few, shingles).otherwise(
+            F.sort_array(F.array_distinct(F.when(few, shingles).otherwise(
                 F.filter(shingles, lambda h: h < BOUND)))).alias("hashes"))
 
     return _with(words, lambda w: _with(_shingles(w), kept))
 
 
 def fingerprint(sketched: Column) -> Column:
-    """The sketch as text: how many hashes one was kept of, then the hashes in hexadecimal."""
-    return F.concat_ws(":", sketched["kept_of"].cast("string"),
-                       F.array_join(F.transform(sketched["hashes"], lambda h: F.lower(F.hex(h))), ","))
+    """The sketch as text: how many hashes one was kept of, then the hashes."""
+    return F.concat_ws(":", sketched["kept_of"].cast("string"), F.array_join(sketched["hashes"].cast("array<string>"), ","))
 
 
 def likeness(a: Column, b: Column) -> Column:
