@@ -111,6 +111,21 @@ def spikes_by_direction(report: DataFrame, direction: str = "HIGH") -> DataFrame
     return report.where(F.col("spike_type") == direction)
 
 
+def high_streaks(report: DataFrame, threshold: float = DEFAULT_THRESHOLD, by: Sequence[str] = ("pddistrict",)) -> DataFrame:
+    """The weeks above the threshold of each series, with the length of their streak.
+
+    A streak is a run of such weeks among the observed weeks of its series; a
+    calendar gap does not end it.  It persists from two weeks on.
+    """
+    above = F.coalesce(F.col("z_score") > threshold, F.lit(False))
+    ended = F.count_if(~above).over(Window.partitionBy(*by).orderBy("week_start"))
+    length = F.count(F.lit(1)).over(Window.partitionBy(*by, "_ended"))
+    return (report.withColumn("_ended", ended).where(above)
+            .withColumn("streak_length", length)
+            .select(*by, "week_start", "crime_count", "z_score", "streak_length",
+                    (F.col("streak_length") >= 2).alias("persists")))
+
+
 def weekly_summary(report: DataFrame) -> DataFrame:
     """One row: weeks, mean and max count, anomalous, HIGH and LOW weeks."""
     kind = F.col("spike_type")

@@ -22,6 +22,7 @@ from blotter.operators import (
     reports,
     sampling,
     selections,
+    timeline,
     weekly,
     web,
 )
@@ -78,6 +79,11 @@ def district_weekly_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return weekly.weekly_anomaly_report(tables.clean_incidents(spark, folder), by=["pddistrict"])
 
 
+def district_hotspot_trend(spark: SparkSession, folder: str, threshold: float = 2.0) -> DataFrame:
+    """Each district's weeks far above its own level, with the length of their streak."""
+    return weekly.high_streaks(district_weekly_anomalies(spark, folder), threshold)
+
+
 def category_weekly_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly anomaly series of every category, each scored on its own."""
     clean = tables.clean_incidents(spark, folder).where(F.col("category").isNotNull())
@@ -242,9 +248,10 @@ def short_labels(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.short_labels(tables.clean_incidents(spark, folder))
 
 
-def incident_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """The first 500 rows of the clean table, for display."""
-    return breakdowns.incident_preview(tables.clean_incidents(spark, folder), 500)
+def incident_preview(spark: SparkSession, folder: str, years=(), categories=(), districts=()) -> DataFrame:
+    """The first 500 clean incidents of a selection, for display; an empty list does not restrict."""
+    chosen = cleaning.filter_incidents(tables.clean_incidents(spark, folder), years, categories, districts)
+    return breakdowns.incident_preview(chosen, 500)
 
 
 # Grid ---------------------------------------------------------------------
@@ -254,6 +261,13 @@ def grid_points(spark: SparkSession, folder: str) -> DataFrame:
     return grid.grid_points(tables.raw_reports(spark, folder))
 
 
+def incidents_in_time_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the uncleaned extract numbered from the earliest."""
+    target = run_folder(spark, "time_ranges")
+    timeline.time_ranges(grid_points(spark, folder)).write.parquet(target)
+    return timeline.number_in_time_order(spark.read.parquet(target))
+
+
 def grid_cell_risk_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly counts, growth, spike flag and risk per grid cell."""
     return grid.cell_risk(tables.cell_counts(spark, folder))
@@ -271,10 +285,16 @@ def cell_spike_total(spark: SparkSession, folder: str) -> DataFrame:
 
 # Exports ------------------------------------------------------------------
 
-def export_incidents_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every clean incident as headed CSV files; return them read back."""
-    target = run_folder(spark, "incidents_csv")
-    exports.export_incidents_csv(tables.clean_incidents(spark, folder), target)
+def export_incidents_csv(spark: SparkSession, folder: str, years=(), categories=(), districts=(),
+                         target: str | None = None) -> DataFrame:
+    """Write the clean incidents of a selection as headed CSV files; return them read back.
+
+    An empty list does not restrict.  ``target`` must not exist yet; by default
+    the files go to a new folder below the checkpoint folder.
+    """
+    target = target or run_folder(spark, "incidents_csv")
+    chosen = cleaning.filter_incidents(tables.clean_incidents(spark, folder), years, categories, districts)
+    exports.export_incidents_csv(chosen, target)
     return exports.read_incidents_csv(spark, target)
 
 
@@ -341,6 +361,13 @@ def cluster_map_points(spark: SparkSession, folder: str) -> DataFrame:
     return clustering.assign_clusters(sample, hotspots.hotspot_fit(spark, folder, k=8, restarts=10, seed=42))
 
 
+def cluster_category_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The five leading categories of each hotspot (k = 8) and their share of it."""
+    incidents = tables.clean_incidents(spark, folder).select("x", "y", "category")
+    fit = hotspots.hotspot_fit(spark, folder, k=8, restarts=10, seed=42)
+    return clustering.cluster_category_mix(clustering.assign_clusters(incidents, fit), 5)
+
+
 # Reports ------------------------------------------------------------------
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,6 +448,11 @@ def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.delivery_audit(tables.triaged(spark, folder), tables.raw_updates(spark, folder))
 
 
+def delivery_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The late rows of each delivery file, with the week they revise and how late they came."""
+    return deliveries.delivery_late_rows(tables.triaged(spark, folder), tables.raw_updates(spark, folder))
+
+
 def weekly_count_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """How much the delivery files changed each week's count."""
     clean = tables.clean_incidents(spark, folder)
