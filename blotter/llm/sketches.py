@@ -106,12 +106,12 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         docs = corpus.stored(docs.groupBy("doc_id").agg(F.min("text").alias("text")), "one-per-id")
         ids = corpus.stored(_next_ids(docs), "next-ids")
     half = F.floor(F.col("n_chars") / 2)
-    pieces = (docs.withColumnRenamed("doc_id", "next_id")
-              .join(ids, "next_id")
-              .select("doc_id", "n_chars", F.substring("text", F.lit(1), half.cast("int")).alias("piece"),
+    # Both joins take the texts by doc_id, so that Spark shuffles them once.
+    pieces = (docs.join(ids.withColumnRenamed("doc_id", "before"), F.col("doc_id") == F.col("next_id"))
+              .select("before", "n_chars", F.substring("text", F.lit(1), half.cast("int")).alias("piece"),
                       sketch(F.col("text")).alias("next_sketch")))
     edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - half).cast("int")), F.col("piece"))
-    sketched = docs.join(pieces, "doc_id").select(
+    sketched = docs.join(pieces, F.col("doc_id") == F.col("before")).select(
         "doc_id", "n_chars", "next_sketch",
         _with(edited, lambda e: F.struct(F.sha2(F.encode(e, "UTF-8"), 256).alias("sha256"),
                                          sketch(e).alias("sketch"))).alias("edited"),
