@@ -438,6 +438,11 @@ def streaming_weekly_report(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries_plan.merged_store(spark, folder).weekly_report()
 
 
+def streaming_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks that rose above the spike threshold, each with the delivery that first raised it."""
+    return deliveries_plan.merged_store(spark, folder).alerts()
+
+
 def streaming_cell_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The grid-cell risk panel over the extract and every delivered row."""
     return deliveries_plan.merged_store(spark, folder).cell_risk_panel()

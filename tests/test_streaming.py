@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
+import statistics
+
 from pyspark.sql import functions as F
 
 from blotter.operators import deliveries
@@ -73,3 +76,40 @@ def test_updates_stored_as_a_folder(spark, small_dir, scratch_dir):
         spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{table}.parquet")
     got, want = (jobs.ingest_report_deliveries(spark, d).toPandas() for d in (scratch_dir, small_dir))
     assert canonical(got) == canonical(want)
+
+
+def test_a_row_keeps_its_earliest_arrival(spark, small_dir, scratch_dir):
+    """A delivery merged late can show that a stored row had arrived before."""
+    row = tables.raw_updates(spark, small_dir).first().asDict()
+    # Made up for the test: an address that no other row has.
+    row |= {"Address": "1 Test Row", "Dates": "2015-05-04 10:00:00", "X": "-122.41", "Y": "37.77"}
+    early, late = datetime.datetime(2015, 8, 5), datetime.datetime(2015, 8, 20)
+    store = IncidentStore(spark, f"{scratch_dir}/store")
+    store.initialise(tables.raw_reports(spark, small_dir))
+    schema = tables.raw_updates(spark, small_dir).schema
+    for batch, (name, when) in enumerate([("second", late), ("first", early)]):
+        sent = row | {"delivery_file": name, "received_at": when}
+        store.merge_batch(spark.createDataFrame([tuple(sent[c] for c in schema.names)], schema), batch)
+    found = store.incidents().where("received_at is not null").collect()
+    assert [r.received_at for r in found] == [early]
+
+
+def test_alerts_name_the_first_delivery(spark):
+    """Scored again after each delivery: a week alerts once, at the first moment above the threshold."""
+    day = lambda n: datetime.date(2015, 1, 5) + datetime.timedelta(weeks=n)
+    counts = {day(n): 10 + n % 3 for n in range(12)} | {day(12): 40}
+    changes = [(1, "b", day(3), 30), (1, "a", day(4), 1), (2, "a", day(20), 90), (3, "a", day(12), 200)]
+    when = lambda n: datetime.datetime(2015, 9, n)
+    got = deliveries.spike_alerts(
+        spark.createDataFrame([*counts.items()], "week_start date, crime_count bigint"),
+        spark.createDataFrame([(when(n), *c) for n, *c in changes],
+                              "received_at timestamp_ntz, delivery_file string, week_start date, added bigint")).collect()
+    want = {}
+    for n, name, week, added in [(0, None, day(0), 0), *sorted(changes)]:
+        counts[week] = counts.get(week, 0) + added
+        mean, spread = statistics.mean(counts.values()), statistics.pstdev(counts.values())
+        for w, c in counts.items():
+            if (c - mean) / spread > 2:
+                want.setdefault(w, (when(n) if n else None, name, c))
+    assert {name for _, name, _ in want.values()} == {None, "b", "a"}
+    assert {r.week_start: (r.received_at, r.delivery_file, r.crime_count) for r in got} == want
