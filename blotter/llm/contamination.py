@@ -1,8 +1,8 @@
 """Finding test items, edited copies included, in training documents.
 
-Runs of words that are rare in the corpus seed the search: a document that has
-one is aligned with the test item around it, and the local alignment score says
-how much of the item the passage repeats.
+Every run of three words of a test item seeds the search: where a document has
+one and enough of the item's words around it, the two are aligned, and the local
+alignment score says how much of the item the passage repeats.
 """
 
 from __future__ import annotations
@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 from blotter.llm import corpus
 
 SEED_WORDS = 3
-#: A run of words is rare if chance would put it in the corpus fewer times than this.
-CHANCE_HITS = 0.05
-#: Each item's rarest runs are seeds even if none is rare.
-LEAST_SEEDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: The share of an item's full score from which a passage counts as a copy.
 LEAST_SCORE = 0.4
@@ -46,57 +42,24 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(40)).astype(np.int64)
 
 
-def _word_shares(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
-    """How often each word of the sorted ``vocabulary`` stands in ``docs``, and the words of all texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def _prepare(rows: list) -> Items | None:
+    """Index every run of ``SEED_WORDS`` words of the items.
 
-    def count(block: pa.RecordBatch) -> pa.RecordBatch:
-        known = shared.value
-        hashes = corpus.split_words(*corpus.text_bytes(block.column("text")), corpus.MARKS).hashes
-        listed = np.zeros(1 << 24, bool)
-        listed[_slots(known)] = True
-        near = hashes[listed[_slots(hashes)]]
-        place = np.minimum(np.searchsorted(known, near), len(known) - 1)
-        counts = np.bincount(place[known[place] == near], minlength=len(known))
-        words = np.flatnonzero(counts)
-        return pa.RecordBatch.from_arrays([pa.array(np.append(words, -1)), pa.array(np.append(counts[words], len(hashes)))],
-                                          ["word", "n"])
-
-    rows = corpus.map_blocks(docs, count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(len(vocabulary) + 1)
-    counts[rows.word.to_numpy(int)] = rows.n.to_numpy(float)
-    return counts[:-1], int(counts[-1])
-
-
-def _prepare(docs: DataFrame, rows: list) -> Items | None:
-    """Choose the seeds of the items by how common their words are in all of ``docs``."""
+    How common a run is does not matter: a much-copied item makes its own words common.
+    """
     data = pa.array([r["text"] for r in rows], pa.string())
     split = corpus.split_words(*corpus.text_bytes(data), corpus.MARKS)
     words = [split.hashes[a:b] for a, b in zip(split.rows, split.rows[1:])]
-    if not len(split.hashes):
+    counts = np.array([max(0, len(own) - SEED_WORDS + 1) for own in words], np.int64)
+    if not counts.sum():
         return None
-    vocabulary = np.unique(split.hashes)
-    counts, total = _word_shares(docs, vocabulary)
-    surprise = -np.log((counts + 1) / (total + 1))
-    bar = np.log((total + 1) / CHANCE_HITS)
-    seeds, item, place = [], [], []
-    for i, own in enumerate(words):
-        if len(own) < SEED_WORDS:
-            continue
-        each = surprise[np.searchsorted(vocabulary, own)]
-        sums = np.convolve(each, np.ones(SEED_WORDS), "valid")
-        chosen = np.flatnonzero(sums >= min(bar, np.sort(sums)[-LEAST_SEEDS:][0]))
-        seeds.append(corpus.word_runs(own, SEED_WORDS)[chosen])
-        item.append(np.full(len(chosen), i))
-        place.append(chosen)
-    if not seeds:
-        return None
-    seeds = np.concatenate(seeds)
+    seeds = np.concatenate([corpus.word_runs(own, SEED_WORDS) for own in words])
+    place = np.arange(len(seeds)) - np.repeat(np.cumsum(counts) - counts, counts)
     order = np.argsort(seeds, kind="stable")
     listed = np.zeros(1 << 24, bool)
     listed[_slots(seeds)] = True
-    return Items([r["item_id"] for r in rows], words, seeds[order], np.concatenate(item)[order],
-                 np.concatenate(place)[order], np.packbits(listed))
+    return Items([r["item_id"] for r in rows], words, seeds[order], np.repeat(np.arange(len(words)), counts)[order],
+                 place[order], np.packbits(listed))
 
 
 def _best_end(passage: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
@@ -114,11 +77,16 @@ def _best_end(passage: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
 
 
 def _align(words: np.ndarray, item: np.ndarray, starts: np.ndarray) -> Iterator[tuple[float, int, int]]:
-    """Score the passages of a text where seeds put the item's start, as words from and to."""
+    """Score the passages of a text where seeds put the item's start, as words from and to.
+
+    Passages with too few of the item's words to reach ``LEAST_SCORE`` are left out.
+    """
     starts = np.sort(starts)
     for group in np.split(starts, np.flatnonzero(np.diff(starts) > len(item)) + 1):
         low = max(0, int(group[0]) - len(item) // 2)
         passage = words[low:int(group[-1]) + len(item) + len(item) // 2 + 1]
+        if np.isin(item, passage).sum() < LEAST_SCORE * len(item):
+            continue
         score, end, item_end = _best_end(passage, item)
         _, back, _ = _best_end(passage[:end][::-1], item[:item_end][::-1])
         yield score / (MATCH * len(item)), low + end - back, low + end
@@ -141,7 +109,7 @@ def _search(block: pa.RecordBatch, items: Items) -> pa.RecordBatch | None:
     for group in np.split(order, np.flatnonzero(np.diff(row[order]) | np.diff(item[order])) + 1) if len(order) else []:
         r, i = int(row[group[0]]), int(item[group[0]])
         first = int(split.rows[r])
-        score, begin, end = max(_align(split.hashes[first:int(split.rows[r + 1])], items.words[i], start[group]))
+        score, begin, end = max(_align(split.hashes[first:int(split.rows[r + 1])], items.words[i], start[group]), default=(0.0, 0, 0))
         if score >= LEAST_SCORE:
             a, b = int(split.starts[first + begin]), int(split.ends[first + end - 1])
             before = len(data[offsets[r]:a].tobytes().decode())
@@ -169,7 +137,7 @@ def find_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
     passes = size // PASS_BYTES + 1
     found = spark.createDataFrame([], SCHEMA)
     for n in range(passes):
-        part = _prepare(docs, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).collect())
+        part = _prepare(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).collect())
         if part is not None:
             shared = spark.sparkContext.broadcast(part)
             found = found.union(corpus.map_blocks(docs, lambda block, shared=shared: _search(block, shared.value), SCHEMA))

@@ -37,6 +37,22 @@ def test_planted_copies(spark):
         assert passage.rstrip(",") in copy or len(passage) < 1.3 * len(copy)
 
 
+def test_much_copied_item(spark):
+    """Edited copies are found however often an item was copied, which makes its own words common."""
+    draw = random.Random(7)
+    item = [f"w{k}" for k in range(40)]  # made-up words
+    docs, want = [], set()
+    for d in range(2000):
+        kept = [draw.random() > 0.25 for _ in item]
+        copy = [w if keep else f"x{draw.randrange(10**9)}" for w, keep in zip(item, kept)]
+        docs.append((d, " ".join(copy + [f"y{draw.randrange(10**9)}" for _ in range(10)]), ""))
+        numbers = [np.array([hash(w) for w in words], np.int64) for words in (copy, item)]
+        if contamination._best_end(*numbers)[0] >= 0.4 * 2 * len(item) and any(map(all, zip(kept, kept[1:], kept[2:]))):
+            want.add(d)
+    got = contamination.find_copies(spark.createDataFrame(docs, DOCS), spark.createDataFrame([(1, " ".join(item), "")], ITEMS))
+    assert len(want) > 1500 and {r.doc_id for r in got.collect()} == want
+
+
 def test_alignment_against_brute_force():
     draw = np.random.Generator(np.random.PCG64(1))
     for _ in range(40):
