@@ -36,6 +36,16 @@ def test_scores(spark):
     assert got[903].score == got[5].score and got[900].score == got[901].score < 0
 
 
+def test_rare_words_by_their_neighbours(spark):
+    """Words too rare for the exchange, all with one ending, still find the class of their kind."""
+    draw = random.Random(9)
+    kinds = [([f"{c}{i}" for i in range(40)], [f"{c}{i}-it" for i in range(5000)]) for c in ("n", "v")]  # made-up words
+    texts = [" ".join(draw.choice(kinds[k % 2][draw.random() < 0.5]) for k in range(300)) for _ in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    out = [r for r in class_model.score_held_out(docs).collect() if r.held_out]
+    assert sum(r.score - r.base_score for r in out) > 0.25 * sum(r.n_tokens for r in out)  # log10(2) at best
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string")
     assert not class_model.score_texts(docs.limit(0), docs).count()
