@@ -1,7 +1,7 @@
 """Secrets in texts: known patterns, and random-looking strings by Markov models.
 
 Two character Markov models are trained on labelled strings, one on random
-strings and one on ordinary identifiers.  A long run of key characters is a
+strings and one on ordinary words, names and paths.  A long run of key characters is a
 secret when its log-likelihood ratio favours the random model.
 """
 
@@ -23,8 +23,9 @@ KINDS = ("assign", "access", "hex", "random")
 VALUE_LENGTH = 6
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+MARKS = "+/_=-"
 CANDIDATE = "[A-Za-z0-9+/_=-]{16,}"
-IDENTIFIER = "[A-Za-z0-9_]{6,}"
+ORDINARY = "[A-Za-z0-9+/_=-]{6,}"
 #: Documents at most from which each kind of labelled string is taken.
 SAMPLE_DOCUMENTS = 2000
 #: Pseudo-counts spread over the characters that may follow each character.
@@ -82,14 +83,14 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     """Labelled ``value`` samples from ``docs``: ``random`` is true for values of known secrets.
 
     Both come from at most ``SAMPLE_DOCUMENTS`` documents, those with the
-    lowest hash of their id; every other identifier there is ordinary.
+    lowest hash of their id; every other run of key characters there is ordinary.
     """
     by_hash = F.xxhash64("doc_id", "text")
     docs = corpus.texts(docs)
     marked = docs.where(F.size(_known(F.col("text"))) > 0).orderBy(by_hash).limit(SAMPLE_DOCUMENTS)
     secret = marked.select(F.explode(_known(F.col("text"))).alias("span")).select("span.value", F.lit(True).alias("random"))
     plain = docs.orderBy(by_hash).limit(SAMPLE_DOCUMENTS).select(
-        _known(F.col("text")).alias("known"), _spans(F.col("text"), IDENTIFIER, 3).alias("words"))
+        _known(F.col("text")).alias("known"), _spans(F.col("text"), ORDINARY, 3).alias("words"))
     plain = plain.select(F.explode(_outside(F.col("words"), F.col("known"))).alias("span"))
     return secret.union(plain.select("span.value", F.lit(False).alias("random")))
 
@@ -117,7 +118,9 @@ def train(samples: DataFrame) -> list[float] | None:
         row = [counts.get((kind, first + second), 0) for second in ALPHABET]
         return [math.log((n + SMOOTHING * p) / (sum(row) + SMOOTHING)) for n, p in zip(row, prior[kind])]
 
-    return [a - b for first in ALPHABET for a, b in zip(log_chance(True, first), log_chance(False, first))]
+    # Marks also join ordinary words and draw lines, so a pair with one never speaks for a random string.
+    return [min(a - b, 0.0) if {first, second} & set(MARKS) else a - b for first in ALPHABET
+            for second, a, b in zip(ALPHABET, log_chance(True, first), log_chance(False, first))]
 
 
 def _mean_ratio(value: Column, model: list[float]) -> Column:

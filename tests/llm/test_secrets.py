@@ -51,6 +51,16 @@ def test_random_strings(spark):
     assert sum(t == "see [SECRET] in getMaximumDocumentBytes or streaming_text_column" for t in masked) >= 45
 
 
+def test_clean_runs_stay(spark, data_dir):
+    """Rule lines, paths and dated names are no secrets; keys with the same marks are."""
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    clean = ["-" * 20, "=" * 20, "_" * 30, "=-" * 12, "/en/articles/history/", "2023-06-18-weekly-report"]
+    keys = ["q7Xk/29sLq0Zx+VbN3mTy8Rw", "Zk9vYmQ3YmF6cXV4MTIzNA=="]  # made up for the test
+    rows = spark.createDataFrame(list(enumerate(clean + keys)), "doc_id bigint, text string")
+    masked = secrets.mask_secrets(rows, secrets.train(secrets.labelled_strings(docs))).orderBy("doc_id").collect()
+    assert [r.text for r in masked] == clean + ["[SECRET]"] * 2
+
+
 def test_no_samples(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert secrets.train(secrets.labelled_strings(docs)) is None
