@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.llm import bpe, class_model, contamination, near_duplicates, repeats, secrets, shards, sketches, toxicity
+from blotter.llm import bpe, class_model, collocations, contamination, near_duplicates, repeats, secrets, shards, sketches, toxicity
 from blotter.llm.corpus import read_table
 
 
@@ -57,3 +57,8 @@ def score_language(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document keeps once passages of earlier documents are cut."""
     return repeats.repeat_report(read_table(spark, folder, "documents"))
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of each language, by how far their words attract each other."""
+    return collocations.mine_collocations(read_table(spark, folder, "documents"))
