@@ -6,7 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.llm import bpe, class_model, collocations, contamination, near_duplicates, repeats, secrets, shards, sketches, toxicity
+from blotter.llm import (
+    archives,
+    bpe,
+    class_model,
+    collocations,
+    contamination,
+    near_duplicates,
+    repeats,
+    secrets,
+    shards,
+    sketches,
+    toxicity,
+)
 from blotter.llm.corpus import read_table
 
 
@@ -62,3 +74,8 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The strongest phrases of each language, by how far their words attract each other."""
     return collocations.mine_collocations(read_table(spark, folder, "documents"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """How each page is kept in WARC archives, as read back, in the order of the merged index."""
+    return archives.archive_report(read_table(spark, folder, "pages"))
