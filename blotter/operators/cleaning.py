@@ -94,6 +94,12 @@ def with_calendar(frame: DataFrame) -> DataFrame:
             .withColumn("week_start", week_start(F.col("dates"))))
 
 
+def raw_month() -> Column:
+    """The month that the raw text of ``dates`` begins with, or 'none'; stored row values are kept by it."""
+    month = F.regexp_extract("dates", "^([12][0-9]{3}-(0[1-9]|1[0-2]))-", 1)
+    return F.when(month != "", month).otherwise(F.lit("none"))
+
+
 def triage(typed: DataFrame, box_x=BOX_X, box_y=BOX_Y) -> DataFrame:
     """Counted distinct raw rows with ``reason``: why the kept copy fails, or null."""
     return copy_groups(typed).withColumn("reason", rejection(box_x, box_y))

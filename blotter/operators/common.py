@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +31,21 @@ def expand_counts(frame: DataFrame, copies: Column | str, chunk: int = EXPAND_CH
             .select(*cols))
 
 
-# Largest table (in rows) that is broadcast to every task after a size check.
-BROADCAST_ROW_LIMIT = 2_000_000
+#: A table of at most this many bytes, as measured, is broadcast to every executor.
+BROADCAST_BYTES = 256_000_000
 
 
-def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``frame`` for broadcast when a count shows it has at most ``limit`` rows.
+def is_small(frame: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """True when the rows of ``frame`` take at most ``limit`` bytes.
 
-    Above the limit the frame is left to a shuffle join.  The count runs on
-    the cluster; only use this on frames derived from small aggregates.
+    The sizes are summed on the cluster, which runs the plan of ``frame``; only use
+    this on stored tables and frames derived from small aggregates.
     """
-    return F.broadcast(frame) if frame.count() <= limit else frame
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in frame.schema.fields if f.dataType.typeName() == "string"]
+    row = functools.reduce(operator.add, texts, F.lit(16 + 16 * len(frame.columns)))
+    return (frame.agg(F.sum(row.cast("bigint"))).first()[0] or 0) <= limit
+
+
+def broadcast_if_small(frame: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``frame`` for broadcast when it :func:`is_small`; otherwise Spark shuffles."""
+    return F.broadcast(frame) if is_small(frame, limit) else frame

@@ -49,7 +49,7 @@ def read_incident_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantined rows stored beside the clean table, with their reasons."""
-    return spark.read.parquet(tables.rejected_path(spark, folder))
+    return tables.rejected(spark, folder)
 
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:

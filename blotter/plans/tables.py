@@ -1,23 +1,29 @@
 """The tables a job reads, given the folder that holds the extract.
 
-The raw extract is cleaned once per run and stored as Parquet, partitioned by
-calendar year, below the session's checkpoint folder.  Every analysis then
-reads the stored table: cleaning (a full-row de-duplication) is paid once,
-year filters prune whole partitions, and the lineage of later jobs starts at
-a stored table instead of at the raw extract.
+The raw extract is cleaned once and stored as Parquet, partitioned by calendar
+year, below the session's checkpoint folder.  Every analysis, in this session or
+a later one, then reads the stored table: cleaning (a full-row de-duplication)
+is paid once, year filters prune whole partitions, and the lineage of later jobs
+starts at a stored table instead of at the raw extract.  When the extract's files
+change, the tables are made anew.
 """
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from blotter.operators.cleaning import CLEAN_COLUMNS, clean_from_triage, rejected_from_triage, triage, type_raw
+from blotter.operators.cleaning import (
+    CLEAN_COLUMNS,
+    clean_from_triage,
+    raw_month,
+    rejected_from_triage,
+    triage,
+    type_raw,
+)
 from blotter.operators.grid import cell_week_counts, grid_points
 from blotter.sources.incidents import read_table
-from blotter.storage import run_folder
+from blotter.storage import durable_tables
 
 REPORTS = "crime_reports"
 UPDATES = "crime_report_updates"
@@ -39,8 +45,17 @@ CLEAN_SCHEMA = T.StructType([
     T.StructField("week_start", T.DateType()),
 ])
 
-_lock = threading.Lock()
-_stored: dict[tuple, str] = {}
+TRIAGE_SCHEMA = ("dates string, category string, descript string, dayofweek string, pddistrict string, resolution string, "
+                 "address string, x double, y double, copies bigint, reason string, raw_month string")
+REJECTED_SCHEMA = TRIAGE_SCHEMA.replace(" copies bigint,", "").removesuffix(", raw_month string")
+
+#: Stored tables with a folder for each month; they never change, so their files are listed once.
+_listed: dict[tuple[str, str], DataFrame] = {}
+
+
+def table_path(folder: str, name: str) -> str:
+    """Where the Parquet table ``name`` of ``folder`` lies."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def raw_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,66 +83,55 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
 
 
+def stored_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Where the stored tables of the extract lie: incidents, triage (counted rows), rejected."""
+    root = durable_tables(spark, "incidents", [table_path(folder, REPORTS)], lambda path: _build(spark, folder, path))
+    return {name: f"{root}/{name}" for name in ("incidents", "triage", "rejected")}
+
+
 def clean_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """The stored clean incident table for the extract in ``folder``.
 
-    The first call in a run cleans the extract and writes the table (and its
-    quarantine beside it); later calls read what was written.
+    The first call cleans the extract and writes the table (and its quarantine
+    beside it); later ones read what was written.
     """
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    with _lock:
-        path = _stored.get(key)
-        if path is None:
-            path = run_folder(spark, "clean_incidents")
-            _build(spark, folder, path)
-            _stored[key] = path
-    return read_clean_table(spark, path + "/incidents")
+    return read_clean_table(spark, stored_paths(spark, folder)["incidents"])
 
 
 def triaged(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored distinct typed rows of the extract with copies and rejection reason."""
-    clean_incidents(spark, folder)
-    return spark.read.parquet(_stored[(spark.sparkContext.applicationId, folder.rstrip("/"))] + "/triage")
-
+    """The stored distinct typed rows of the extract with copies and rejection reason, by raw month."""
+    path = stored_paths(spark, folder)["triage"]
+    key = (spark.sparkContext.applicationId, path)
+    if key not in _listed:
+        _listed[key] = spark.read.schema(TRIAGE_SCHEMA).parquet(path)
+    return _listed[key]
 
-def cell_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored raw-row counts per grid cell and week of the uncleaned extract.
 
-    The grid job's only pass over the raw extract; the risk panel, its top
-    cells and totals are windows and filters over this table.
-    """
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), "cells")
-    with _lock:
-        path = _stored.get(key)
-        if path is None:
-            path = run_folder(spark, "cell_counts")
-            cell_week_counts(grid_points(raw_reports(spark, folder))).write.mode("errorifexists").parquet(path)
-            _stored[key] = path
-    return spark.read.parquet(path)
+def rejected(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantined rows stored beside the clean table, with their reasons."""
+    return spark.read.schema(REJECTED_SCHEMA).parquet(stored_paths(spark, folder)["rejected"])
 
 
 def cell_counts_path(spark: SparkSession, folder: str) -> str:
-    """Where :func:`cell_counts` stored the grid counts."""
-    cell_counts(spark, folder)
-    return _stored[(spark.sparkContext.applicationId, folder.rstrip("/"), "cells")]
+    """Where :func:`cell_counts` keeps the grid counts."""
+    return durable_tables(
+        spark, "cells", [table_path(folder, REPORTS)],
+        lambda path: cell_week_counts(grid_points(raw_reports(spark, folder))).write.parquet(f"{path}/cells")) + "/cells"
 
 
-def stored_paths(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Where the stored tables of the extract lie: incidents, triage (counted rows), rejected."""
-    clean_incidents(spark, folder)
-    root = _stored[(spark.sparkContext.applicationId, folder.rstrip("/"))]
-    return {"incidents": root + "/incidents", "triage": root + "/triage", "rejected": root + "/rejected"}
-
+def cell_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored raw-row counts per grid cell and week of the uncleaned extract.
 
-def rejected_path(spark: SparkSession, folder: str) -> str:
-    """Where the quarantined rows of the stored clean table lie."""
-    clean_incidents(spark, folder)
-    return _stored[(spark.sparkContext.applicationId, folder.rstrip("/"))] + "/rejected"
+    The grid job's only pass over the raw extract; the risk panel, its top
+    cells and totals are windows and filters over this table.
+    """
+    return spark.read.parquet(cell_counts_path(spark, folder))
 
 
 def _build(spark: SparkSession, folder: str, path: str) -> None:
-    triaged = triage(type_raw(raw_reports(spark, folder)))
-    triaged.write.mode("errorifexists").parquet(path + "/triage")
-    stored = spark.read.parquet(path + "/triage")
-    write_clean_table(clean_from_triage(stored), path + "/incidents")
-    rejected_from_triage(stored).write.mode("errorifexists").parquet(path + "/rejected")
+    counted = triage(type_raw(raw_reports(spark, folder))).withColumn("raw_month", raw_month())
+    # Spark sizes the tasks that write: a busy month is split, quiet ones go together.
+    counted.hint("rebalance", "raw_month").write.partitionBy("raw_month").parquet(f"{path}/triage")
+    stored = spark.read.schema(TRIAGE_SCHEMA).parquet(f"{path}/triage")
+    write_clean_table(clean_from_triage(stored), f"{path}/incidents")
+    rejected_from_triage(stored).write.parquet(f"{path}/rejected")

@@ -7,14 +7,22 @@ that they survive the loss of any executor.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+#: Raise it when stored tables change their meaning or layout: older ones are then built anew.
+TABLES_VERSION = 1
 
 _lock = threading.Lock()
+_building: dict[str, threading.Lock] = {}
 _made: set[str] = set()
 _run = uuid.uuid4().hex[:12]
 
@@ -52,10 +60,61 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it knows it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists, in any store Spark can read."""
+    files, place = _hadoop(spark, path)
+    return files.exists(place)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder, in any store Spark can read."""
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+    files, place = _hadoop(spark, path)
+    return files.getFileStatus(place).isDirectory()
+
+
+def files_digest(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of a table's files.
+
+    A folder is listed and summed up by Spark, which opens none of the files.
+    """
+    if not is_folder(spark, path):
+        status = (lambda files, place: files.getFileStatus(place))(*_hadoop(spark, path))
+        return f"{path}:{status.getLen()}:{status.getModificationTime()}"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    file = F.xxhash64("path", "length", "modificationTime")
+    found = files.agg(F.count("*"), F.sum("length"), F.bit_xor(file), F.max(file)).first()
+    return ":".join([path, *map(str, found)])
+
+
+def durable_tables(spark: SparkSession, name: str, inputs: list[str], build: Callable[[str], None]) -> str:
+    """The folder of the tables that ``build`` makes from the files ``inputs``, made once for all sessions.
+
+    They lie below the shared checkpoint folder under a digest of the inputs'
+    files, so changed inputs are built anew.  Each attempt has a folder of its own
+    and counts once its manifest is written, so a build cut short is never read,
+    and of two sessions building at once both are right.
+    """
+    digests = [files_digest(spark, path) for path in inputs]
+    key = hashlib.sha256(json.dumps([TABLES_VERSION, digests]).encode()).hexdigest()[:16]
+    root = f"{checkpoint_root(spark)}/blotter-tables/{name}-{key}"
+    with _lock:
+        lock = _building.setdefault(root, threading.Lock())
+    with lock:
+        files, ready = _hadoop(spark, f"{root}/*/manifest/_SUCCESS")
+        found = sorted(status.getPath().getParent().getParent().toString() for status in files.globStatus(ready) or [])
+        if found:
+            return found[0]
+        attempt = f"{root}/{uuid.uuid4().hex[:12]}"
+        build(attempt)
+        spark.createDataFrame([(path, digest, TABLES_VERSION) for path, digest in zip(inputs, digests)],
+                              "input string, files string, version int").coalesce(1).write.json(f"{attempt}/manifest")
+        return attempt
 
 
 def made_in_this_run(path: str) -> bool:

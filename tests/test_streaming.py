@@ -32,7 +32,7 @@ def test_stream_resumes_and_merges_each_file_once(spark, small_dir, scratch_dir)
     store.initialise(raw)  # already committed: nothing happens
 
     def run():
-        stream = delivery_stream(spark, landing, "*.parquet", updates.schema)
+        stream = delivery_stream(spark, landing, "*.parquet", updates.schema, files_per_batch=1)
         ingest_deliveries(stream, store, f"{root}/checkpoint").awaitTermination()
 
     land(updates, files[:7], landing)
