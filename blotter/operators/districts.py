@@ -100,3 +100,21 @@ def yearly_district_reports(clean: DataFrame) -> DataFrame:
         F.row_number().over(_by_total(["year"])).alias("rank"),
         round_half_even(F.try_divide(total, F.sum(total).over(whole)) * 100.0, 2).alias("pct"),
     )
+
+
+def district_arrest_rates(clean: DataFrame) -> DataFrame:
+    """How often incidents lead to an arrest in each district, against what its categories let expect.
+
+    ``expected_arrests`` applies the whole city's arrest rate of each category to the
+    district's incidents; ``ratio`` is null where none are expected.  Rows without a
+    category are left out.
+    """
+    arrest = F.coalesce(F.startswith("resolution", F.lit("ARREST")), F.lit(False))
+    counts = (clean.where("category is not null").groupBy("pddistrict", "category")
+              .agg(F.count("*").alias("incidents"), F.count_if(arrest).alias("arrests")))
+    city = Window.partitionBy("category")
+    expected = F.col("incidents") * F.sum("arrests").over(city) / F.sum("incidents").over(city)
+    return (counts.withColumn("expected", expected).groupBy("pddistrict")
+            .agg(F.sum("incidents").alias("incidents"), F.sum("arrests").alias("arrests"), F.sum("expected").alias("expected_arrests"))
+            .select("pddistrict", "incidents", "arrests", (F.col("arrests") / F.col("incidents") * 100).alias("arrest_rate"),
+                    "expected_arrests", F.try_divide("arrests", "expected_arrests").alias("ratio")))

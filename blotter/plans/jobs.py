@@ -18,7 +18,9 @@ from blotter.operators import (
     clustering,
     deliveries,
     districts,
+    forecast,
     grid,
+    repairs,
     reports,
     sampling,
     selections,
@@ -63,6 +65,11 @@ def duplicate_reports(spark: SparkSession, folder: str) -> DataFrame:
     return triaged.where(F.col("copies") >= 2).select(*cleaning.RAW_COLUMNS, "copies")
 
 
+def repaired_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected incidents recovered by the place or district of their address."""
+    return repairs.repaired_reports(tables.rejected(spark, folder), tables.clean_incidents(spark, folder))
+
+
 # Weekly anomalies ---------------------------------------------------------
 
 def _weekly(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,6 +167,16 @@ def export_district_csv(spark: SparkSession, folder: str) -> DataFrame:
     return exports.read_district_csv(spark, target)
 
 
+def district_week_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each district's expected incidents in the coming week, with a year of checked forecasts."""
+    return forecast.district_week_forecast(tables.clean_incidents(spark, folder))
+
+
+def district_arrest_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrests per district against what its mix of categories lets expect."""
+    return districts.district_arrest_rates(tables.clean_incidents(spark, folder))
+
+
 # Crime web ----------------------------------------------------------------
 
 def _dominant(spark: SparkSession, folder: str) -> DataFrame:
@@ -289,13 +306,25 @@ def export_incidents_csv(spark: SparkSession, folder: str, years=(), categories=
                          target: str | None = None) -> DataFrame:
     """Write the clean incidents of a selection as headed CSV files; return them read back.
 
-    An empty list does not restrict.  ``target`` must not exist yet; by default
-    the files go to a new folder below the checkpoint folder.
+    An empty list does not restrict.  ``target`` may be the folder of earlier
+    exports, which this one replaces for readers; by default the files go to a new
+    folder below the checkpoint folder.
     """
     target = target or run_folder(spark, "incidents_csv")
     chosen = cleaning.filter_incidents(tables.clean_incidents(spark, folder), years, categories, districts)
-    exports.export_incidents_csv(chosen, target)
-    return exports.read_incidents_csv(spark, target)
+    exports.export_incidents_csv(chosen, exports.new_version(target))
+    return exports.read_incidents_csv(spark, exports.current_version(spark, target))
+
+
+def selection_incident_exports(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the incidents of every saved selection to a CSV folder of its own; return them all read back.
+
+    ``target`` works as in :func:`export_incidents_csv`.
+    """
+    target = target or run_folder(spark, "selections_csv")
+    clean, saved = _selection_inputs(spark, folder)
+    exports.export_selections_csv(selections.selection_incidents(clean, saved), saved, exports.new_version(target))
+    return exports.read_selections_csv(spark, exports.current_version(spark, target))
 
 
 # Sampling -----------------------------------------------------------------
@@ -368,6 +397,13 @@ def cluster_category_mix(spark: SparkSession, folder: str) -> DataFrame:
     return clustering.cluster_category_mix(clustering.assign_clusters(incidents, fit), 5)
 
 
+def quarterly_zone_review(spark: SparkSession, folder: str) -> DataFrame:
+    """How the load, share and centre of each hotspot (k = 8) shift from quarter to quarter."""
+    incidents = tables.clean_incidents(spark, folder).select("dates", "x", "y")
+    fit = hotspots.hotspot_fit(spark, folder, k=8, restarts=10, seed=42)
+    return clustering.quarterly_zone_review(clustering.assign_clusters(incidents, fit), len(fit.centres.get((), ())))
+
+
 # Reports ------------------------------------------------------------------
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,6 +457,11 @@ def selection_hotspot_centroids(spark: SparkSession, folder: str) -> DataFrame:
     return selections.selection_hotspot_centroids(*_selection_inputs(spark, folder))
 
 
+def selection_incident_previews(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 500 incidents of every saved selection, with the number of all."""
+    return selections.selection_incident_previews(*_selection_inputs(spark, folder), 500)
+
+
 # Deliveries ---------------------------------------------------------------
 
 def ingest_report_deliveries(spark: SparkSession, folder: str) -> DataFrame:

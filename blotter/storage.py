@@ -78,13 +78,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.getFileStatus(place).isDirectory()
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match ``pattern``, sorted."""
+    files, place = _hadoop(spark, pattern)
+    return sorted(status.getPath().toString() for status in files.globStatus(place) or [])
+
+
 def files_digest(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and modification times of a table's files.
 
     A folder is listed and summed up by Spark, which opens none of the files.
     """
     if not is_folder(spark, path):
-        status = (lambda files, place: files.getFileStatus(place))(*_hadoop(spark, path))
+        files, place = _hadoop(spark, path)
+        status = files.getFileStatus(place)
         return f"{path}:{status.getLen()}:{status.getModificationTime()}"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     file = F.xxhash64("path", "length", "modificationTime")
@@ -106,10 +113,8 @@ def durable_tables(spark: SparkSession, name: str, inputs: list[str], build: Cal
     with _lock:
         lock = _building.setdefault(root, threading.Lock())
     with lock:
-        files, ready = _hadoop(spark, f"{root}/*/manifest/_SUCCESS")
-        found = sorted(status.getPath().getParent().getParent().toString() for status in files.globStatus(ready) or [])
-        if found:
-            return found[0]
+        for ready in glob(spark, f"{root}/*/manifest/_SUCCESS"):
+            return f"{root}/{ready.split('/')[-3]}"
         attempt = f"{root}/{uuid.uuid4().hex[:12]}"
         build(attempt)
         spark.createDataFrame([(path, digest, TABLES_VERSION) for path, digest in zip(inputs, digests)],

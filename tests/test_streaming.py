@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 import statistics
 
 from pyspark.sql import functions as F
@@ -113,3 +114,40 @@ def test_alerts_name_the_first_delivery(spark):
                 want.setdefault(w, (when(n) if n else None, name, c))
     assert {name for _, name, _ in want.values()} == {None, "b", "a"}
     assert {r.week_start: (r.received_at, r.delivery_file, r.crime_count) for r in got} == want
+
+
+def test_many_part_files(spark, small_dir, scratch_dir):
+    """A table of 200 part files, three of them equal, merges in two batches like one file."""
+    updates = tables.raw_updates(spark, small_dir)
+    landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/store"
+    updates.repartition(200, "Address", "Dates", "received_at").write.option("maxRecordsPerFile", 5).parquet(landing)
+    again = updates.where("X is not null").limit(1)
+    for _ in range(3):
+        again.write.mode("append").parquet(landing)
+    whole = spark.read.parquet(landing)
+    store = IncidentStore(spark, root)
+    store.initialise(tables.raw_reports(spark, small_dir))
+    files = len(whole.inputFiles())
+    stream = delivery_stream(spark, landing, "*.parquet", updates.schema, files_per_batch=files * 2 // 3)
+    ingest_deliveries(stream, store, f"{root}/checkpoint").awaitTermination()
+
+    assert {r.batch for r in store.ledger().collect()} == {-1, 0, 1}
+    one = IncidentStore(spark, f"{scratch_dir}/one")
+    one.initialise(tables.raw_reports(spark, small_dir))
+    one.merge_batch(whole, 0)
+    for of in (IncidentStore.incidents, IncidentStore.cell_counts, IncidentStore.weekly_report, IncidentStore.rejected):
+        assert canonical(of(store).toPandas()) == canonical(of(one).toPandas())
+    assert store.rejected().count() + store.incidents().count() == tables.raw_reports(spark, small_dir).count() + whole.count()
+    totals = {r.delivery_file: r.rows for r in store.deliveries().collect()}
+    assert totals == {r.delivery_file: r["count"] for r in whole.groupBy("delivery_file").count().collect()}
+    # The weekly table was replaced after every delivery: each version is that of the rows so far.
+    history = {(r.delivery_file, r.week_start): r.crime_count for r in one.weekly_history().collect()}
+    first = one.incidents().agg(F.min("received_at")).first()[0]
+    name = updates.where(F.col("received_at") == first).first().delivery_file
+    after = one.incidents().where((F.col("received_at") <= first) | F.col("received_at").isNull()).groupBy("week_start").count()
+    assert {w: n for (d, w), n in history.items() if d == name} == {r.week_start: r["count"] for r in after.collect()}
+    # Only the months of a batch are read from the stored rows of the extract.
+    stored = tables.triaged(spark, small_dir)
+    plan = stored.where(F.col("raw_month").isin(deliveries.months_of(stored.where("dates like '2016-03%'"))))
+    assert {r.raw_month for r in plan.select("raw_month").distinct().collect()} == {"2016-03"}
+    assert re.search(r"PartitionFilters: \[[^\]]*raw_month", plan._jdf.queryExecution().toString())
