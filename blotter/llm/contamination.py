@@ -21,6 +21,8 @@ SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: The share of an item's full score from which a passage counts as a copy.
 LEAST_SCORE = 0.4
+#: A copy repeats at least this many words, or the whole of a shorter item: fewer are shared by chance.
+LEAST_WORDS = 6
 #: Bytes of test items compared with the corpus in one pass.
 PASS_BYTES = 32_000_000
 SCHEMA = "doc_id bigint, item_id bigint, score double, start int, end int"
@@ -62,6 +64,11 @@ def _prepare(rows: list) -> Items | None:
                  place[order], np.packbits(listed))
 
 
+def _least_score(words: int) -> float:
+    """The score from which a passage counts as a copy of an item of so many words."""
+    return max(LEAST_SCORE, min(1.0, LEAST_WORDS / words))
+
+
 def _best_end(passage: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
     """The Smith-Waterman score of two word sequences, and where the best alignment ends in each."""
     steps = -GAP * np.arange(len(passage) + 1)
@@ -79,13 +86,13 @@ def _best_end(passage: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
 def _align(words: np.ndarray, item: np.ndarray, starts: np.ndarray) -> Iterator[tuple[float, int, int]]:
     """Score the passages of a text where seeds put the item's start, as words from and to.
 
-    Passages with too few of the item's words to reach ``LEAST_SCORE`` are left out.
+    Passages with too few of the item's words to count as a copy are left out.
     """
     starts = np.sort(starts)
     for group in np.split(starts, np.flatnonzero(np.diff(starts) > len(item)) + 1):
         low = max(0, int(group[0]) - len(item) // 2)
         passage = words[low:int(group[-1]) + len(item) + len(item) // 2 + 1]
-        if np.isin(item, passage).sum() < LEAST_SCORE * len(item):
+        if np.isin(item, passage).sum() < _least_score(len(item)) * len(item):
             continue
         score, end, item_end = _best_end(passage, item)
         _, back, _ = _best_end(passage[:end][::-1], item[:item_end][::-1])
@@ -110,7 +117,7 @@ def _search(block: pa.RecordBatch, items: Items) -> pa.RecordBatch | None:
         r, i = int(row[group[0]]), int(item[group[0]])
         first = int(split.rows[r])
         score, begin, end = max(_align(split.hashes[first:int(split.rows[r + 1])], items.words[i], start[group]), default=(0.0, 0, 0))
-        if score >= LEAST_SCORE:
+        if score >= _least_score(len(items.words[i])):
             a, b = int(split.starts[first + begin]), int(split.ends[first + end - 1])
             before = len(data[offsets[r]:a].tobytes().decode())
             out.append((block.column("doc_id")[r].as_py(), items.ids[i], score, before, before + len(data[a:b].tobytes().decode())))
@@ -127,7 +134,8 @@ def find_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
     other columns are ignored.  Returns the pair, the best passage's ``score``
     (1: the whole item word for word) and its ``start`` and ``end`` in
     characters.  Letter case and ASCII punctuation do not count.  Null, empty
-    or very short items (under three words) and empty documents match nothing;
+    or very short items (under three words) and empty documents match nothing, and an
+    item of up to six words only its whole text;
     repeated documents are each reported.  The test items are sent to every
     task, in as many passes as their size asks for; documents never move.
     """

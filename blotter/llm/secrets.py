@@ -31,7 +31,7 @@ SAMPLE_DOCUMENTS = 2000
 #: Pseudo-counts spread over the characters that may follow each character.
 SMOOTHING = 20.0
 #: Mean log-likelihood ratio per character, in nats, from which a run is a secret.
-LEAST_RATIO = 0.7
+LEAST_RATIO = 1.75
 
 
 def _with(value: Column, function) -> Column:
@@ -84,6 +84,8 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
 
     Both come from at most ``SAMPLE_DOCUMENTS`` documents, those with the
     lowest hash of their id; every other run of key characters there is ordinary.
+    So are identifiers, which prose lacks: neighbouring runs joined as ``OneTwoThree``
+    and as ``ONE_TWO_THREE``.
     """
     by_hash = F.xxhash64("doc_id", "text")
     docs = corpus.texts(docs)
@@ -91,8 +93,12 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     secret = marked.select(F.explode(_known(F.col("text"))).alias("span")).select("span.value", F.lit(True).alias("random"))
     plain = docs.orderBy(by_hash).limit(SAMPLE_DOCUMENTS).select(
         _known(F.col("text")).alias("known"), _spans(F.col("text"), ORDINARY, 3).alias("words"))
-    plain = plain.select(F.explode(_outside(F.col("words"), F.col("known"))).alias("span"))
-    return secret.union(plain.select("span.value", F.lit(False).alias("random")))
+    plain = plain.select(_outside(F.col("words"), F.col("known"))["value"].alias("words"))
+    three = F.transform("words", lambda word, i: F.slice(F.col("words"), i + 1, F.lit(3)))
+    joined = F.concat(F.transform(three, lambda own: F.array_join(F.transform(own, F.initcap), "")),
+                      F.transform(three, lambda own: F.upper(F.array_join(own, "_"))))
+    plain = plain.select(F.explode(F.concat("words", joined)).alias("value"))
+    return secret.union(plain.select("value", F.lit(False).alias("random")))
 
 
 def train(samples: DataFrame) -> list[float] | None:
@@ -118,8 +124,11 @@ def train(samples: DataFrame) -> list[float] | None:
         row = [counts.get((kind, first + second), 0) for second in ALPHABET]
         return [math.log((n + SMOOTHING * p) / (sum(row) + SMOOTHING)) for n, p in zip(row, prior[kind])]
 
-    # Marks also join ordinary words and draw lines, so a pair with one never speaks for a random string.
-    return [min(a - b, 0.0) if {first, second} & set(MARKS) else a - b for first in ALPHABET
+    def ordinary(first: str, second: str) -> bool:
+        """Marks join ordinary words, digits make numbers, and repeated characters draw lines: none speaks for a random string."""
+        return bool({first, second} & set(MARKS)) or first.isdigit() and second.isdigit() or first == second
+
+    return [min(a - b, 0.0) if ordinary(first, second) else a - b for first in ALPHABET
             for second, a, b in zip(ALPHABET, log_chance(True, first), log_chance(False, first))]
 
 

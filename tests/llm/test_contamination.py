@@ -53,6 +53,16 @@ def test_much_copied_item(spark):
     assert len(want) > 1500 and {r.doc_id for r in got.collect()} == want
 
 
+def test_common_words_are_no_copy(spark):
+    """Clean texts share a few words with short questions; copies share most of them."""
+    items = [(1, "What is the capital city of France?", ""), (2, "Name one of the noble gases.", ""), (3, "How many legs does a spider usually have?", "")]
+    clean = ["He asked me what is the time", "One of the best days", "what is the capital", "how many legs does a table have"]
+    copies = ["Q: what is the capital city of france", "name one of the noble gases: argon", "how many legs does a spider really have"]
+    docs = spark.createDataFrame([(i, text, "") for i, text in enumerate(clean + copies)], DOCS)
+    got = {(r.doc_id, r.item_id) for r in contamination.find_copies(docs, spark.createDataFrame(items, ITEMS)).collect()}
+    assert got == {(len(clean) + i, i + 1) for i in range(3)}
+
+
 def test_alignment_against_brute_force():
     draw = np.random.Generator(np.random.PCG64(1))
     for _ in range(40):

@@ -52,9 +52,10 @@ def test_random_strings(spark):
 
 
 def test_clean_runs_stay(spark, data_dir):
-    """Rule lines, paths and dated names are no secrets; keys with the same marks are."""
+    """Rule lines, paths, identifiers and dated names are no secrets; keys with the same marks are."""
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
-    clean = ["-" * 20, "=" * 20, "_" * 30, "=-" * 12, "/en/articles/history/", "2023-06-18-weekly-report"]
+    clean = ["-" * 20, "=" * 20, "_" * 30, "=-" * 12, "/en/articles/history/", "2023-06-18-weekly-report",
+             "getMaximumDocumentBytes", "MAXIMUM_BUFFER_SIZE_BYTES", "ISBN9783161484100", "X" * 20, "AbstractSingletonProxyFactoryBean"]
     keys = ["q7Xk/29sLq0Zx+VbN3mTy8Rw", "Zk9vYmQ3YmF6cXV4MTIzNA=="]  # made up for the test
     rows = spark.createDataFrame(list(enumerate(clean + keys)), "doc_id bigint, text string")
     masked = secrets.mask_secrets(rows, secrets.train(secrets.labelled_strings(docs))).orderBy("doc_id").collect()
