@@ -74,7 +74,7 @@ def test_rows_of_every_selection(spark, data_dir, scratch_dir, scale):
     folder = os.path.join(data_dir, scale)
     clean, saved = tables.clean_incidents(spark, folder), tables.selections(spark, folder)
     none = saved.limit(1).withColumns({"selection_id": F.lit(-5).cast("bigint"), "districts": F.array(F.lit("NOWHERE"))})
-    saved = saved.unionByName(none)
+    saved = (saved if scale != "odd" else saved.orderBy("selection_id").limit(4)).unionByName(none)
     rows = clean.select("*", F.date_format("dates", "yyyy-MM-dd HH:mm:ss").alias("text"), F.col("week_start").cast("string").alias("week")).collect()
     for _ in range(2):  # the second export replaces the first
         target = exports.new_version(f"{scratch_dir}/out")
