@@ -10,8 +10,10 @@ so one endless word does not take quadratic time.
 from __future__ import annotations
 
 import heapq
+import itertools
 import json
 import unicodedata
+from collections.abc import Iterator
 
 import pyarrow as pa
 import regex
@@ -23,6 +25,8 @@ from blotter.llm import corpus
 LONG_WORD = 400
 #: Encoded words kept by each Python worker, in two halves; the older half goes when both are full.
 CACHED_WORDS = 800_000
+#: Encoded words kept when a task ends.
+KEPT_WORDS = 100_000
 NO_RANK = 1 << 40
 WORD_END = "</w>"
 SCHEMA = "doc_id bigint, token_ids binary, decoded string"
@@ -117,6 +121,10 @@ class Encoder:
                 offer(before[i])
         return [text[bounds[i]:ends[i]] for i in range(size) if alive[i]]
 
+    def forget(self) -> None:
+        """Keep only the words met first, which are the common ones: Spark uses a worker again for other tasks."""
+        self.older, self.cache = {}, dict(itertools.islice((self.older or self.cache).items(), KEPT_WORDS))
+
     def _chunk(self, chunk: str) -> tuple[bytes, str]:
         """Token ids and tokens of a run without white space."""
         tokens = [t for word in self.words.findall(chunk) for t in self.merge(word)]
@@ -165,15 +173,20 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
 
-    def encode(block: pa.RecordBatch) -> pa.RecordBatch:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_file not in _encoders:
             _encoders[tokenizer_file] = Encoder(shared.value)
-        results = [*map(_encoders[tokenizer_file].encode, block.column("text").to_pylist())]
-        return pa.RecordBatch.from_arrays(
-            [block.column("doc_id"), pa.array([r[0] for r in results], pa.binary()),
-             pa.array([r[1] for r in results], pa.string())], ["doc_id", "token_ids", "decoded"])
-
-    return corpus.map_blocks(corpus.texts(docs), encode, SCHEMA)
+        encoder = _encoders[tokenizer_file]
+        try:
+            for block in corpus.blocks(batches):
+                results = [*map(encoder.encode, block.column("text").to_pylist())]
+                yield pa.RecordBatch.from_arrays(
+                    [block.column("doc_id"), pa.array([r[0] for r in results], pa.binary()),
+                     pa.array([r[1] for r in results], pa.string())], ["doc_id", "token_ids", "decoded"])
+        finally:
+            encoder.forget()
+
+    return corpus.texts(docs).mapInArrow(encode, SCHEMA)
 
 
 def encoding_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -109,26 +109,26 @@ def word_runs(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(total)
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text_col: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``BLOCK_BYTES`` of text, or one row."""
+def blocks(batches: Iterator[pa.RecordBatch], text_col: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``size`` bytes of text, or one row."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, offsets = text_bytes(batch.column(text_col))
         first = 0
         while first < batch.num_rows:
-            last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1
+            last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
             last = min(max(last, first + 1), batch.num_rows)
             yield batch.slice(first, last - first)
             first = last
 
 
 def map_blocks(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None],
-               schema: str) -> DataFrame:
-    """Apply ``function`` to blocks of texts; it may return None for no rows."""
+               schema: str, size: int = BLOCK_BYTES) -> DataFrame:
+    """Apply ``function`` to blocks of texts of about ``size`` bytes; it may return None for no rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, size=size):
             out = function(block)
             if out is not None and out.num_rows:
                 yield out

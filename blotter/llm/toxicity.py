@@ -31,6 +31,8 @@ LEAST_TEXTS = 4
 LEAST_RATIO = 1.0
 PENALTY = 1e-3
 STEPS = 400
+#: Texts whose n-grams are looked up at once hold about this many bytes; each byte takes some fifty more.
+TEXT_BYTES = 1_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -83,7 +85,7 @@ def _features(rows: DataFrame, wanted: np.ndarray) -> DataFrame:
         return pa.RecordBatch.from_arrays([block.column("doc_id"), block.column("toxic"), lists],
                                           ["doc_id", "toxic", "features"])
 
-    return corpus.map_blocks(rows.select("doc_id", "toxic", "text"), extract, "doc_id bigint, toxic int, features array<int>")
+    return corpus.map_blocks(rows.select("doc_id", "toxic", "text"), extract, "doc_id bigint, toxic int, features array<int>", size=TEXT_BYTES)
 
 
 def _regression(features: list[np.ndarray], toxic: np.ndarray, ratios: np.ndarray, bias: float) -> tuple[np.ndarray, float]:
@@ -156,7 +158,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         return pa.RecordBatch.from_arrays(
             [block.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(margin, -30, 30))))], ["doc_id", "score"])
 
-    return corpus.map_blocks(corpus.texts(docs), apply, "doc_id bigint, score double")
+    return corpus.map_blocks(corpus.texts(docs), apply, "doc_id bigint, score double", size=TEXT_BYTES)
 
 
 def fold(folds: int) -> Column:
