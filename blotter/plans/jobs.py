@@ -9,6 +9,8 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -489,6 +491,22 @@ def streaming_cell_risk(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries_plan.merged_store(spark, folder).cell_risk_panel()
 
 
+def streaming_selection_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """New incidents that match a saved selection, stored as their deliveries arrive."""
+    return deliveries_plan.merged_store(spark, folder, "alerting-store", alerting=True).selection_matches()
+
+
+def withdraw_deliveries(spark: SparkSession, folder: str, start=datetime.datetime(2023, 4, 1), end=datetime.datetime(2023, 5, 1),
+                        store: str = "store-without-withdrawn") -> DataFrame:
+    """The clean table once the deliveries received from ``start`` to before ``end`` are taken out of ``store``.
+
+    By default that is a store of its own, so that the other reports keep every delivery.
+    """
+    merged = deliveries_plan.merged_store(spark, folder, store)
+    merged.withdraw(start, end)
+    return merged.incidents()
+
+
 def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per delivery file: new, re-sent, late, future and rejected rows."""
     return deliveries.delivery_audit(tables.triaged(spark, folder), tables.raw_updates(spark, folder))
