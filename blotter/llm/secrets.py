@@ -84,8 +84,8 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
 
     Both come from at most ``SAMPLE_DOCUMENTS`` documents, those with the
     lowest hash of their id; every other run of key characters there is ordinary.
-    So are identifiers, which prose lacks: neighbouring runs joined as ``OneTwoThree``
-    and as ``ONE_TWO_THREE``.
+    So are identifiers, which prose lacks: each run is also joined with itself, as
+    ``RunRun`` and as ``RUN_RUN``.
     """
     by_hash = F.xxhash64("doc_id", "text")
     docs = corpus.texts(docs)
@@ -93,12 +93,9 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     secret = marked.select(F.explode(_known(F.col("text"))).alias("span")).select("span.value", F.lit(True).alias("random"))
     plain = docs.orderBy(by_hash).limit(SAMPLE_DOCUMENTS).select(
         _known(F.col("text")).alias("known"), _spans(F.col("text"), ORDINARY, 3).alias("words"))
-    plain = plain.select(_outside(F.col("words"), F.col("known"))["value"].alias("words"))
-    three = F.transform("words", lambda word, i: F.slice(F.col("words"), i + 1, F.lit(3)))
-    joined = F.concat(F.transform(three, lambda own: F.array_join(F.transform(own, F.initcap), "")),
-                      F.transform(three, lambda own: F.upper(F.array_join(own, "_"))))
-    plain = plain.select(F.explode(F.concat("words", joined)).alias("value"))
-    return secret.union(plain.select("value", F.lit(False).alias("random")))
+    plain = plain.select(F.explode(_outside(F.col("words"), F.col("known"))).alias("span")).select("span.value")
+    twice = F.array("value", F.concat(F.initcap("value"), F.initcap("value")), F.upper(F.concat_ws("_", "value", "value")))
+    return secret.union(plain.select(F.explode(twice).alias("value"), F.lit(False).alias("random")))
 
 
 def train(samples: DataFrame) -> list[float] | None:
