@@ -91,9 +91,11 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     docs = corpus.texts(docs)
     marked = docs.where(F.size(_known(F.col("text"))) > 0).orderBy(by_hash).limit(SAMPLE_DOCUMENTS)
     secret = marked.select(F.explode(_known(F.col("text"))).alias("span")).select("span.value", F.lit(True).alias("random"))
-    plain = docs.orderBy(by_hash).limit(SAMPLE_DOCUMENTS).select(
-        _known(F.col("text")).alias("known"), _spans(F.col("text"), ORDINARY, 3).alias("words"))
-    plain = plain.select(F.explode(_outside(F.col("words"), F.col("known"))).alias("span")).select("span.value")
+    rest = F.col("text")
+    for pattern in (ASSIGN, ACCESS, HEX):
+        rest = F.regexp_replace(rest, pattern, " ")
+    words = F.regexp_extract_all(rest, F.lit(ORDINARY), F.lit(0))
+    plain = docs.orderBy(by_hash).limit(SAMPLE_DOCUMENTS).select(F.explode(words).alias("value"))
     twice = F.array("value", F.concat(F.initcap("value"), F.initcap("value")), F.upper(F.concat_ws("_", "value", "value")))
     return secret.union(plain.select(F.explode(twice).alias("value"), F.lit(False).alias("random")))
 
