@@ -3,7 +3,7 @@
 The chance of a word is that of its class after the class of the word before,
 times its share of the class.  Exchange clustering finds the classes: word by
 word, each moves to the class that makes the class sequence of the corpus most
-likely.  The most frequent words move on one machine, while the others stand by
+likely.  The most frequent words move in one task, while the others stand by
 in pools of words with the same ending.  Then each of the others goes, by its own
 neighbours, to the class where it fits best.  Only words that training has never
 seen keep the class of their pool.
@@ -26,7 +26,8 @@ OWN_SHARE = 1e-4
 #: Counts of words with at least this share are sent to every task; others are joined.
 SENT_SHARE = 1e-6
 POOLS = 256
-ROUNDS = 8
+#: Rounds of the exchange at most; it ends sooner once no word moves.
+ROUNDS = 20
 #: Tokens that the ending of a word counts for beside its own neighbours.
 ENDING_TOKENS = 1.0
 #: Times that the words outside the exchange are placed, each time by the classes of the time before.
@@ -36,7 +37,7 @@ OPEN = 128
 #: The end of a text, as a word hash.
 END = 1
 #: Pseudo-count of the classes' overall shares beside each class.
-SMOOTHING = 5.0
+SMOOTHING = 50.0
 
 
 @dataclasses.dataclass
@@ -122,8 +123,8 @@ def _units(vocabulary: Vocabulary, words: np.ndarray, pools: np.ndarray) -> np.n
     return np.where(unit < 0, pools, unit)
 
 
-def _contexts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """For each ``unit``, the units ``before`` and ``after`` it with their counts."""
+def _unit_pairs(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """How often unit ``a`` stands before unit ``b``, as ``n``; the last token of a block comes before its first."""
     shared, size = docs.sparkSession.sparkContext.broadcast(vocabulary), len(vocabulary.sizes)
 
     def count(block: pa.RecordBatch) -> pa.RecordBatch:
@@ -132,74 +133,95 @@ def _contexts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         pairs, n = np.unique(np.concatenate([units[-1:], units[:-1]]) * size + units, return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(pairs // size), pa.array(pairs % size), pa.array(n)], ["a", "b", "n"])
 
-    pairs = corpus.stored(corpus.map_blocks(docs, count, "a bigint, b bigint, n bigint")
-                          .groupBy("a", "b").agg(F.sum("n").alias("n")), "unit-pairs")
+    return corpus.stored(corpus.map_blocks(docs, count, "a bigint, b bigint, n bigint")
+                         .groupBy("a", "b").agg(F.sum("n").alias("n")), "unit-pairs")
 
-    def side(unit: str, other: str) -> DataFrame:
-        return pairs.groupBy(F.col(unit).alias("unit")).agg(F.collect_list(F.struct(F.col(other).alias("unit"), "n")).alias("near"))
 
-    return corpus.stored(side("b", "a").withColumnRenamed("near", "before").join(
-        side("a", "b").withColumnRenamed("near", "after"), "unit", "full"), "contexts")
+def exchange(classes: np.ndarray, first: np.ndarray, second: np.ndarray, n: np.ndarray,
+             rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Move units between ``classes``, in place, until the class sequence gets no likelier.
 
-
-def _class_contexts(contexts: DataFrame, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each class stands before and after each unit: two numbers per unit and class."""
-    shared, width = contexts.sparkSession.sparkContext.broadcast(classes), CLASSES
-
-    def count(batches):
-        for batch in batches:
-            sides = []
-            for name in ("before", "after"):
-                column = batch.column(name)
-                near, row = column.flatten(), np.repeat(np.arange(len(column)), column.value_lengths().fill_null(0).to_numpy())
-                of = shared.value[near.field("unit").to_numpy()]
-                sums = np.bincount(row * width + of, near.field("n").to_numpy(), len(column) * width)
-                sides.append(pa.array(sums.reshape(-1, width).tolist(), pa.list_(pa.float64())))
-            yield pa.RecordBatch.from_arrays([batch.column("unit"), *sides], ["unit", "before", "after"])
-
-    rows = contexts.mapInArrow(count, "unit bigint, before array<double>, after array<double>").toPandas()
-    before, after = np.zeros((len(classes), width)), np.zeros((len(classes), width))
-    for unit, left, right in zip(rows.unit, rows.before, rows.after):
-        before[unit], after[unit] = left, right
-    return before, after
-
-
-def _exchange(classes: np.ndarray, before: np.ndarray, after: np.ndarray, sizes: np.ndarray) -> int:
-    """Move each unit, the most frequent first, to its best class; returns how many moved."""
+    Unit ``first[i]`` stands ``n[i]`` times before ``second[i]``; no pair comes
+    twice.  In each round every unit, the most frequent first, goes to the class
+    that suits it best as all others stand at that moment.  Returns how often
+    each class stands before and after each unit, and how many units moved in
+    each round.
+    """
+    size = len(classes)
     entropy = lambda x: x * np.log(np.maximum(x, 1))
-    pairs = np.zeros((CLASSES, CLASSES))  # class before, class after
-    np.add.at(pairs.T, classes, before)
-    totals = np.bincount(classes, sizes, CLASSES)
-    moved = 0
-    for unit in np.argsort(-sizes, kind="stable"):
-        if not sizes[unit]:
-            break
-        old, left, right = classes[unit], before[unit], after[unit]
-        pairs[:, old] -= left
-        pairs[old] -= right
-        totals[old] -= sizes[unit]
-        np.maximum(pairs, 0, out=pairs)
-        gain = ((entropy(pairs + left[:, None]) - entropy(pairs)).sum(0) + (entropy(pairs + right) - entropy(pairs)).sum(1)
-                - 2 * (entropy(totals + sizes[unit]) - entropy(totals)))
-        new = int(gain.argmax()) if gain.max() > gain[old] + 1e-6 else old
-        pairs[:, new] += left
-        pairs[new] += right
-        totals[new] += sizes[unit]
-        classes[unit] = new
-        moved += new != old
-    return moved
+    table = lambda rows, columns, values, height: np.bincount(
+        rows * CLASSES + columns, values, height * CLASSES).reshape(height, CLASSES)
+    sizes, totals = np.bincount(second, n, size), np.bincount(classes[second], n, CLASSES)
+    pairs = table(classes[first], classes[second], n, CLASSES)  # class before, class after
+    alone = first == second
+    own = np.bincount(first[alone], n[alone], size)
+    first, second, n = first[~alone], second[~alone], n[~alone]
+    before, after = table(second, classes[first], n, size), table(first, classes[second], n, size)
+
+    def neighbours(units: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        order = np.argsort(units, kind="stable")
+        return others[order], n[order], np.searchsorted(units[order], np.arange(size + 1))
+
+    sides = (before, *neighbours(first, second)), (after, *neighbours(second, first))
+    order = np.argsort(-sizes, kind="stable")
+    order = order[sizes[order] > 0]
+    moves: list[int] = []
+    while len(moves) < rounds and (not moves or moves[-1]):
+        moved = 0
+        for unit in order:
+            old, left, right = classes[unit], before[unit], after[unit]
+            pairs[:, old] -= left
+            pairs[old] -= right
+            pairs[old, old] -= own[unit]
+            totals[old] -= sizes[unit]
+            now = entropy(pairs)
+            as_next, as_last = entropy(pairs + left[:, None]) - now, entropy(pairs + right) - now
+            within = entropy(pairs.diagonal() + left + right + own[unit]) - now.diagonal()
+            gain = (as_next.sum(0) - as_next.diagonal() + as_last.sum(1) - as_last.diagonal() + within
+                    - 2 * (entropy(totals + sizes[unit]) - entropy(totals)))
+            new = int(gain.argmax()) if gain.max() > gain[old] + 1e-6 else old
+            pairs[:, new] += left
+            pairs[new] += right
+            pairs[new, new] += own[unit]
+            totals[new] += sizes[unit]
+            if new != old:
+                classes[unit] = new
+                moved += 1
+                for seen, near, times, cuts in sides:
+                    at = slice(cuts[unit], cuts[unit + 1])
+                    seen[near[at], old] -= times[at]
+                    seen[near[at], new] += times[at]
+        moves.append(moved)
+    each = np.arange(size)
+    before[each, classes] += own
+    after[each, classes] += own
+    return before, after, moves
 
 
 def find_classes(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The class of each unit, and how often each class stands before and after it."""
-    classes = np.empty(len(vocabulary.sizes), np.int64)
-    classes[np.argsort(-vocabulary.sizes, kind="stable")] = np.arange(len(classes)) % CLASSES
-    contexts = _contexts(docs, vocabulary)
-    for _ in range(ROUNDS):
-        before, after = _class_contexts(contexts, classes)
-        if not _exchange(classes, before, after, vocabulary.sizes):
-            break
-    return classes, *_class_contexts(contexts, classes)
+    """The class of each unit, and how often each class stands before and after it.
+
+    One task moves all units, as each move depends on those before it.  It holds
+    the counts of unit pairs, whose number depends on the units alone: about a
+    thousand words of a language reach ``OWN_SHARE``, whatever the corpus.
+    """
+    start = np.empty(len(vocabulary.sizes), np.int64)
+    start[np.argsort(-vocabulary.sizes, kind="stable")] = np.arange(len(start)) % CLASSES
+
+    def run(batches):
+        columns = [[np.empty(0, np.int64)] for _ in range(3)]
+        for batch in batches:
+            for held, column in zip(columns, batch.columns):
+                held.append(column.to_numpy())
+        classes = start.copy()
+        before, after, _ = exchange(classes, *map(np.concatenate, columns))
+        lists = (pa.array(side.tolist(), pa.list_(pa.float64())) for side in (before, after))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(classes))), pa.array(classes), *lists],
+                                         ["unit", "class", "before", "after"])
+
+    rows = _unit_pairs(docs, vocabulary).coalesce(1).mapInArrow(
+        run, "unit bigint, class bigint, before array<double>, after array<double>").toPandas().sort_values("unit")
+    return rows["class"].to_numpy(np.int64), np.stack(rows.before), np.stack(rows.after)
 
 
 def place_words(docs: DataFrame, known: Classes, fit: np.ndarray, likely: np.ndarray) -> DataFrame:

@@ -7,6 +7,8 @@ import math
 import random
 import zlib
 
+import numpy as np
+
 from blotter.llm import class_model
 
 
@@ -46,6 +48,37 @@ def test_rare_words_by_their_neighbours(spark):
     assert sum(r.score - r.base_score for r in out) > 0.25 * sum(r.n_tokens for r in out)  # log10(2) at best
 
 
+def test_exchange_settles():
+    """Each round makes the class sequence likelier, until hardly a word moves."""
+    draw = np.random.default_rng(4)
+    size, kinds = 300, 12
+    steps = draw.dirichlet(np.full(kinds, 0.2), kinds)
+    kind, words = 0, []
+    for _ in range(60_000):
+        kind = draw.choice(kinds, p=steps[kind])
+        words.append(kind + kinds * int(size / kinds * draw.random() ** 2))
+    words = np.array(words)
+    pairs, n = np.unique(np.roll(words, 1) * size + words, return_counts=True)
+
+    def likelihood(classes):
+        follows = np.zeros((class_model.CLASSES,) * 2)
+        np.add.at(follows, (classes[np.roll(words, 1)], classes[words]), 1)
+        entropy = lambda x: (x * np.log(np.maximum(x, 1))).sum()
+        return entropy(follows) - 2 * entropy(follows.sum(0))
+
+    last = likelihood(np.arange(size) % class_model.CLASSES)
+    for rounds in range(1, 9):
+        classes = np.arange(size) % class_model.CLASSES
+        before, after, moves = class_model.exchange(classes, pairs // size, pairs % size, n, rounds)
+        now = likelihood(classes)
+        assert now > last if moves[-1] and len(moves) == rounds else now == last
+        last = now
+    assert moves[-1] < size / 20
+    want = np.zeros_like(before)
+    np.add.at(want, (words, classes[np.roll(words, 1)]), 1)
+    assert (before == want).all() and after.sum() == len(words)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string")
     assert not class_model.score_texts(docs.limit(0), docs).count()
