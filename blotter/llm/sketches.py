@@ -2,7 +2,9 @@
 
 Whether a hash is kept depends on the hash alone, so fingerprints of texts of
 any length can be merged and compared: the share of the smaller one found in
-the other estimates how much of that text the other contains.
+the other estimates how much of that text the other contains.  A text so short
+that none of its hashes is below the threshold keeps its least one, which only
+tells whether another such text is the same.
 """
 
 from __future__ import annotations
@@ -13,9 +15,8 @@ from pyspark.sql import functions as F
 from blotter.llm import corpus
 
 WORDS = 5
-#: Texts of more shingles than ``ALL_UP_TO`` keep one hash in ``KEPT_OF``; others keep all.
-KEPT_OF = 8
-ALL_UP_TO = 256
+#: One hash in so many is kept, of texts of any length.
+KEPT_OF = 4
 BOUND = -(1 << 63) + (1 << 64) // KEPT_OF
 
 
@@ -32,7 +33,7 @@ def _shingles(words: Column) -> Column:
 
 
 def sketch(text: Column) -> Column:
-    """A struct of ``kept_of`` (1 or ``KEPT_OF``) and the sorted distinct ``hashes`` kept.
+    """The sorted distinct shingle hashes of ``text`` below ``BOUND``, or else its least one.
 
     Words are separated by ASCII white space and compared in lower case.  A
     text of fewer than five words is one shingle; an empty or null one has none.
@@ -40,37 +41,30 @@ def sketch(text: Column) -> Column:
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), "[ \\t-\\r]+"), lambda w: w != "")
 
     def kept(shingles: Column) -> Column:
-        few = F.size(shingles) <= ALL_UP_TO
-        return F.struct(
-            F.when(few, 1).otherwise(KEPT_OF).alias("kept_of"),
-            F.sort_array(F.array_distinct(F.when(few, shingles).otherwise(
-                F.filter(shingles, lambda h: h < BOUND)))).alias("hashes"))
+        return _with(F.greatest(F.lit(BOUND - 1), F.array_min(shingles)),
+                     lambda most: F.sort_array(F.array_distinct(F.filter(shingles, lambda h: h <= most))))
 
     return _with(words, lambda w: _with(_shingles(w), kept))
 
 
 def fingerprint(sketched: Column) -> Column:
-    """The sketch as text: how many hashes one was kept of, then the hashes."""
-    return F.concat_ws(":", sketched["kept_of"].cast("string"), F.array_join(sketched["hashes"].cast("array<string>"), ","))
+    """The sketch as text: its hashes, with commas between them."""
+    return F.array_join(sketched.cast("array<string>"), ",")
+
+
+def support(a: Column, b: Column) -> Column:
+    """How many hashes an estimate of ``likeness`` rests on: those below ``BOUND`` in the smaller sketch."""
+    below = lambda s: F.when(F.get(s, F.lit(0)) < BOUND, F.size(s)).otherwise(0)
+    return F.least(below(a), below(b))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """The estimated share of the smaller text's shingles that the other text has, 0 to 1.
 
-    Sketches kept at different fractions are compared at the coarser one.
-    Two sketches without hashes are alike only if they are equal.
+    Where :func:`support` is 0, this is 1 for equal sketches and 0 for others,
+    which doesn't tell whether a long text contains a short one.
     """
-    coarse = a["kept_of"] != b["kept_of"]
-
-    def at_coarse(s: Column) -> Column:
-        return F.when(coarse, F.filter(s["hashes"], lambda h: h < BOUND)).otherwise(s["hashes"])
-
-    def share(pair: Column) -> Column:
-        least = F.least(F.size(pair["a"]), F.size(pair["b"]))
-        return F.when(least > 0, F.size(F.array_intersect(pair["a"], pair["b"])) / least).otherwise(
-            (a == b).cast("double"))
-
-    return _with(F.struct(at_coarse(a).alias("a"), at_coarse(b).alias("b")), share)
+    return F.when(support(a, b) > 0, F.size(F.array_intersect(a, b)) / support(a, b)).otherwise((a == b).cast("double"))
 
 
 def _next_ids(docs: DataFrame) -> DataFrame:
@@ -97,10 +91,12 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     The edited copy has its last half replaced with the first as many
     characters of the next document by id.  ``docs`` needs ``doc_id`` and
     ``text`` (null: empty); other columns are ignored.  Rows that repeat an id
-    count as one, with the smallest of their texts.  An only document follows
-    itself; an empty table gives no rows.
+    count as one, with the smallest of their texts; rows without an id have no
+    place in the order and are left out.  An only document follows itself; an
+    empty table gives no rows.  ``edited_support`` and ``next_support`` count
+    the hashes that the two estimates rest on.
     """
-    docs = corpus.texts(docs)
+    docs = corpus.texts(docs).where("doc_id is not null")
     ids = corpus.stored(_next_ids(docs), "next-ids")
     if ids.count() > ids.select("doc_id").distinct().count():
         docs = corpus.stored(docs.groupBy("doc_id").agg(F.min("text").alias("text")), "one-per-id")
@@ -121,4 +117,6 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         fingerprint(F.col("sketch")).alias("fingerprint"),
         fingerprint(F.col("edited.sketch")).alias("edited_fingerprint"),
         likeness(F.col("sketch"), F.col("edited.sketch")).alias("near_edited"),
-        likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+        likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+        support(F.col("sketch"), F.col("edited.sketch")).alias("edited_support"),
+        support(F.col("sketch"), F.col("next_sketch")).alias("next_support"))
