@@ -294,18 +294,31 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 def _linked(pairs: DataFrame, full: DataFrame) -> DataFrame:
     """The ``pairs`` that are linked.
 
-    The low 16 bits of the shingles, a quarter of their size, first bound what
-    two sets can share; only the rest are compared in full.
+    Bitmaps that grow with the sets first bound what two sets can share; only
+    the rest are compared in full.
     """
 
     def enough(shared: Column) -> Column:
         return 100 * shared >= PERCENT * (F.col("n_a") + F.col("n_b") - shared)
 
-    brief = full.select("doc_id", "n", "spots")
-    most = F.least(F.col("n_a") - F.size(F.array_except("spots_a", "spots_b")),
-                   F.col("n_b") - F.size(F.array_except("spots_b", "spots_a")))
-    left = corpus.stored(pairs.join(brief.toDF("a", "n_a", "spots_a"), "a").join(brief.toDF("b", "n_b", "spots_b"), "b")
-                         .where(enough(most)).select("a", "b", "n_a", "n_b"), "close-pairs")
+    def folded(bits: str, other: str) -> Column:
+        """``bits`` with its halves combined if ``other`` is shorter: sets that may be linked differ by one doubling."""
+        half = F.size(other)
+        return F.when(F.size(bits) > half, F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half),
+                                                      lambda x, y: x.bitwiseOR(y))).otherwise(F.col(bits))
+
+    def count(bits: Column) -> Column:
+        return F.aggregate(bits, F.lit(0), lambda total, x: total + F.bit_count(x))
+
+    def most(both: Column) -> Column:
+        hidden = F.least(F.col("n_a") - count(both["a"]), F.col("n_b") - count(both["b"]))
+        return hidden + count(F.zip_with(both["a"], both["b"], lambda x, y: x.bitwiseAND(y)))
+
+    brief = full.select("doc_id", "n", "bits")
+    both = F.array(F.struct(folded("bits_a", "bits_b").alias("a"), folded("bits_b", "bits_a").alias("b")))
+    may_link = F.exists(both, lambda pair: enough(most(pair)))
+    left = corpus.stored(pairs.join(brief.toDF("a", "n_a", "bits_a"), "a").join(brief.toDF("b", "n_b", "bits_b"), "b")
+                         .where(may_link).select("a", "b", "n_a", "n_b"), "close-pairs")
     wanted = corpus.stored(left.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "close-ids")
     sets = full.select("doc_id", "shingles").join(wanted, "doc_id", "left_semi")
     return (left.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
@@ -313,16 +326,21 @@ def _linked(pairs: DataFrame, full: DataFrame) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Size ``n``, all ``shingles`` and their distinct low bits, ``spots``, of the documents in ``pairs``."""
+    """Size ``n``, all ``shingles`` and a bitmap of them, ``bits``, of the documents in ``pairs``."""
     wanted = corpus.stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
 
+    def bitmap(own: np.ndarray) -> np.ndarray:
+        """Two to four bits for each shingle, in whole 64-bit numbers."""
+        bits = np.zeros(max(64, 1 << (2 * len(own) - 1).bit_length()), bool)
+        bits[(own & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+        return np.packbits(bits).view(np.int64)
+
     def run(block: pa.RecordBatch) -> pa.RecordBatch:
         sets = [*_sets(block)]
-        spots = [np.unique(s.astype(np.uint16)).view(np.int16) for s in sets]
         return pa.RecordBatch.from_arrays(
-            [block.column("doc_id"), pa.array([len(s) for s in sets], pa.int32()), pa.array(spots, pa.list_(pa.int16())),
-             pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc_id", "n", "spots", "shingles"])
+            [block.column("doc_id"), pa.array([len(s) for s in sets], pa.int32()), pa.array([bitmap(s) for s in sets], pa.list_(pa.int64())),
+             pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["doc_id", "n", "bits", "shingles"])
 
     rows = docs.join(wanted, "doc_id", "left_semi")
     return corpus.stored(corpus.map_blocks(
-        rows, run, "doc_id bigint, n int, spots array<smallint>, shingles array<bigint>"), "full-sets")
+        rows, run, "doc_id bigint, n int, bits array<bigint>, shingles array<bigint>"), "full-sets")
