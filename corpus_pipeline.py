@@ -32,11 +32,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Of rows that repeat an id, one stays.
+    Of rows that repeat both id and text, one stays.  Rows without an id all stay.
     """
     groups = stored(near_duplicates.near_duplicate_groups(docs), "duplicate-groups")
     if groups.count() > groups.select("doc_id").distinct().count():
-        docs = docs.dropDuplicates(["doc_id"])
+        docs = docs.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).union(docs.where("doc_id is null"))
     return _without(docs, groups.where("doc_id != component_id"))
 
 
