@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators import selections
 from blotter.plans import jobs, tables
 
 from .helpers import canonical
@@ -31,3 +32,11 @@ def test_weekly_export_is_one_sorted_file(spark, small_dir):
     weeks = [r.week_start for r in back.collect()]
     assert weeks == sorted(weeks)
     assert back.inputFiles() and len(back.inputFiles()) == 1
+
+
+def test_selection_exports_are_compressed(spark, small_dir):
+    """An export can hold many times the rows of the table: its files are compressed."""
+    back = jobs.selection_incident_exports(spark, small_dir)
+    clean, saved = tables.clean_incidents(spark, small_dir), tables.selections(spark, small_dir)
+    assert back.count() == selections.selection_incidents(clean, saved).count()
+    assert {r[0].endswith(".csv.gz") for r in back.select(F.input_file_name()).distinct().collect()} == {True}
