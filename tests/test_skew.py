@@ -8,6 +8,8 @@ from blotter.operators import cleaning
 from blotter.operators.common import expand_counts
 from blotter.sources.incidents import RAW_HEADERS
 
+from .helpers import canonical
+
 
 def test_expand_counts_in_small_chunks(spark):
     frame = spark.createDataFrame([("a", 10), ("b", 1), ("c", 0), ("d", 7)], "k string, n long")
@@ -33,3 +35,18 @@ def test_hot_row_is_quarantined_once_per_extra_copy(spark):
     audit = cleaning.cleaning_audit(raw).collect()[0]
     assert (audit.raw_rows, audit.duplicates_removed, audit.outside_box_removed, audit.clean_rows) == (503, 500, 1, 2)
     assert rejected.where(F.col("reason") == "duplicate").select("address").distinct().count() == 2
+
+
+def test_rows_without_copies_are_not_shuffled(spark):
+    # Made-up rows: nulls in different places have equal hashes, and 0.0 equals -0.0.
+    columns = "dates string, category string, descript string, dayofweek string, pddistrict string, resolution string, address string, x double, y double"
+    row = lambda category, descript, x: ("2016-07-04 10:30:00", category, descript, None, "KESTREL", None, "1 ELM ST", x, 37.7)
+    rows = [row("a", None, -122.4), row(None, "a", -122.4), row("b", "b", 0.0), row("b", "b", -0.0), *[row("c", "c", -122.4)] * 3]
+    rows += [row("d", str(n), -122.4) for n in range(20)]
+    typed = spark.createDataFrame(rows, columns).repartition(3)
+    repeated = spark.createDataFrame(cleaning.repeated_hashes(typed).collect(), "row_hash bigint")
+    single, copied = cleaning.triage_by_hash(typed, repeated)
+    assert single.count() == 20 and sorted(r.copies for r in copied.collect()) == [1, 1, 2, 3]
+    assert canonical(single.unionByName(copied).toPandas()) == canonical(cleaning.triage(typed).toPandas())
+    shuffles = single._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert not shuffles
