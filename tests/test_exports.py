@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators import selections
+from blotter.operators.cleaning import CLEAN_COLUMNS
 from blotter.plans import jobs, tables
+from blotter.sources.exports import export_incidents_csv, read_incidents_csv
+from blotter.sources.incidents import ROWS_PER_FILE
 
 from .helpers import canonical
 
@@ -34,6 +37,18 @@ def test_weekly_export_is_one_sorted_file(spark, small_dir):
     assert back.inputFiles() and len(back.inputFiles()) == 1
 
 
+def test_long_exports_are_cut_into_files(spark, scratch_dir):
+    day = F.lit("2020-01-06 00:00:00").cast("timestamp_ntz")
+    kinds = {"dates": day, "week_start": F.lit("2020-01-06").cast("date"), "x": F.lit(1.5), "y": F.lit(2.5), "year": F.lit(2020),
+             "month": F.lit(1), "hour": F.lit(0)}
+    rows = spark.range(0, ROWS_PER_FILE + 10, 1, 1)
+    clean = rows.select(*[kinds.get(c, F.lit("a")).alias(c) for c in CLEAN_COLUMNS])
+    export_incidents_csv(clean, f"{scratch_dir}/clean")
+    for back in (read_incidents_csv(spark, f"{scratch_dir}/clean"),):
+        files = back.groupBy(F.input_file_name()).count().collect()
+        assert sorted(r["count"] for r in files) == [10, ROWS_PER_FILE]
+
+
 def test_selection_exports_are_compressed(spark, small_dir):
     """An export can hold many times the rows of the table: its files are compressed."""
     back = jobs.selection_incident_exports(spark, small_dir)
