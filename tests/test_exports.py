@@ -11,7 +11,7 @@ from blotter.operators import selections
 from blotter.operators.cleaning import CLEAN_COLUMNS
 from blotter.plans import jobs, tables
 from blotter.sources.exports import export_incidents_csv, read_incidents_csv
-from blotter.sources.incidents import ROWS_PER_FILE
+from blotter.sources.incidents import RAW_HEADERS, ROWS_PER_FILE, read_incident_csv, write_incident_csv
 
 from .helpers import canonical
 
@@ -44,7 +44,8 @@ def test_long_exports_are_cut_into_files(spark, scratch_dir):
     rows = spark.range(0, ROWS_PER_FILE + 10, 1, 1)
     clean = rows.select(*[kinds.get(c, F.lit("a")).alias(c) for c in CLEAN_COLUMNS])
     export_incidents_csv(clean, f"{scratch_dir}/clean")
-    for back in (read_incidents_csv(spark, f"{scratch_dir}/clean"),):
+    write_incident_csv(rows.select(*[F.lit("a").alias(c) for c in RAW_HEADERS]), f"{scratch_dir}/raw")
+    for back in (read_incidents_csv(spark, f"{scratch_dir}/clean"), read_incident_csv(spark, f"{scratch_dir}/raw")):
         files = back.groupBy(F.input_file_name()).count().collect()
         assert sorted(r["count"] for r in files) == [10, ROWS_PER_FILE]
 
