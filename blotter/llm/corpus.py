@@ -14,6 +14,8 @@ from blotter import storage
 
 #: Texts handed to a function at once hold about this many bytes (or one longer text).
 BLOCK_BYTES = 4_000_000
+#: The same for functions that hold many numbers for each byte.
+SMALL_BLOCK_BYTES = 1_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -8,11 +8,12 @@ equal strings next to each other.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm import corpus
@@ -21,8 +22,11 @@ from blotter.llm.near_duplicates import map_groups
 WINDOW = 50
 GRAM = 26
 SIDE = WINDOW - GRAM
-#: The table that screens anchors has two to this power bits, whatever the corpus.
+#: A table that screens anchors has two to this power bits, whatever the corpus.
 SCREEN_BITS = 27
+#: Anchors are counted by so many first bits, in parts that share the first few of them.
+COUNTED_BITS = 36
+PART_BITS = 10
 #: Symbols sorted at once at least, unless there are fewer.
 SORTED_SYMBOLS = 20_000
 
@@ -135,44 +139,69 @@ def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return run[at[whole]], at[whole], row[whole]
 
 
-def _screen(docs: DataFrame) -> np.ndarray:
-    """A table of bits that are set for every anchor in more than one document."""
-
-    def count(block: pa.RecordBatch) -> pa.RecordBatch:
-        run, _, row = _anchors(*corpus.text_bytes(block.column("text")))
-        order = np.lexsort((row, run))
-        run, row = run[order], row[order]
-        new = np.append(True, (run[1:] != run[:-1]) | (row[1:] != row[:-1]))[:len(run)]
-        runs, n = np.unique(run[new], return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(np.minimum(n, 2).astype(np.int8))], ["anchor", "n"])
-
-    slot = F.shiftrightunsigned("anchor", 64 - SCREEN_BITS) + 1
-    rows = (corpus.map_blocks(docs, count, "anchor bigint, n tinyint").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-            .groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
+def _screen(names: DataFrame) -> np.ndarray:
+    """A table of bits that are set for every ``name``, a 64-bit number, and few others."""
+    slot = F.shiftrightunsigned("name", 64 - SCREEN_BITS) + 1
+    rows = names.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     table = np.zeros((1 << SCREEN_BITS - 15, 4096), np.uint8)
     for row in rows.toLocalIterator():
         table[row.part - 1] = np.frombuffer(row.bits, np.uint8)
     return table.ravel()
 
 
-def _pieces(docs: DataFrame) -> DataFrame:
-    """The bytes around each anchor that other documents may share: all strings that it can anchor."""
-    shared = docs.sparkSession.sparkContext.broadcast(_screen(docs))
+def _shared_anchors(docs: DataFrame) -> DataFrame:
+    """The first ``COUNTED_BITS`` bits, as ``name``, of every anchor in more than one document.
+
+    Each block of texts sends its anchors in order, as steps from one to the
+    next whose high bytes stand together: most are zero and compress away.
+    """
+    rest = COUNTED_BITS - PART_BITS
+
+    def send(block: pa.RecordBatch) -> pa.RecordBatch:
+        run, _, row = _anchors(*corpus.text_bytes(block.column("text")))
+        spare = np.uint64(64 - COUNTED_BITS)
+        short = np.unique(run >> spare << spare | row.astype(np.uint64)) >> spare  # once for each text
+        short = short[np.append([True, True], short[2:] != short[:-2])[:len(short)]]
+        cuts = np.searchsorted(short >> np.uint64(rest), np.arange((1 << PART_BITS) + 1, dtype=np.uint64))
+        short = (short & np.uint64((1 << rest) - 1)).astype(np.uint32)
+        parts = np.flatnonzero(np.diff(cuts))
+        steps = [np.diff(short[cuts[p]:cuts[p + 1]], prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes() for p in parts]
+        return pa.RecordBatch.from_arrays([pa.array(parts), pa.array(steps, pa.binary())], ["group", "steps"])
+
+    def count(table: pa.Table) -> pa.RecordBatch:
+        names = []
+        for part, steps in zip(table.column("group").to_pylist(), table.column("steps").to_pylist()):
+            short = np.frombuffer(steps, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+            names.append(np.cumsum(short, dtype=np.uint64) | np.uint64(part << rest))
+        names = np.sort(np.concatenate(names))
+        names = np.unique(names[1:][names[1:] == names[:-1]]) << np.uint64(64 - COUNTED_BITS)
+        return pa.RecordBatch.from_arrays([pa.array(names.view(np.int64))], ["name"])
+
+    return map_groups(corpus.map_blocks(docs, send, "group bigint, steps binary", corpus.SMALL_BLOCK_BYTES), count, "name bigint")
+
+
+def _pieces(docs: DataFrame, screen: np.ndarray, by_place: bool = False) -> DataFrame:
+    """The bytes around each anchor, all strings that it can anchor, where ``screen`` has the anchor or its place."""
+    screen = docs.sparkSession.sparkContext.broadcast(screen)
 
     def cut(block: pa.RecordBatch) -> pa.RecordBatch:
         data, offsets = corpus.text_bytes(block.column("text"))
         run, at, row = _anchors(data, offsets)
-        slot = (run >> np.uint64(64 - SCREEN_BITS)).astype(np.int64)
-        kept = shared.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 > 0
-        run, at, row = run[kept], at[kept], row[kept]
         low, high = np.maximum(at - SIDE, offsets[row]), np.minimum(at + WINDOW, offsets[row + 1])
+        name = run
+        if by_place:
+            name = block.column("place").to_numpy().view(np.uint64)[row] ^ (low - offsets[row]).astype(np.uint64) << np.uint64(64 - SCREEN_BITS)
+        slot = (name >> np.uint64(64 - SCREEN_BITS)).astype(np.int64)
+        kept = screen.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 > 0
+        run, at, row, low, high = (values[kept] for values in (run, at, row, low, high))
         text = data.tobytes()
         return pa.RecordBatch.from_arrays(
             [pa.array(run.view(np.int64)), pa.array([text[a:b] for a, b in zip(low.tolist(), high.tolist())], pa.binary()),
              pa.array((at - low).astype(np.int32)), block.column("doc_id").take(pa.array(row)),
              pa.array((low - offsets[row]).astype(np.int32))], ["group", "piece", "before", "doc_id", "start"])
 
-    return corpus.map_blocks(docs, cut, "group bigint, piece binary, before int, doc_id bigint, start int")
+    return corpus.map_blocks(docs.withColumn("place", F.xxhash64("doc_id")), cut,
+                             "group bigint, piece binary, before int, doc_id bigint, start int", corpus.SMALL_BLOCK_BYTES)
 
 
 def _first_uses(pieces: list[bytes], before: list[int], anchors: list[int], first: list[int]) -> list[list[int]]:
@@ -200,33 +229,57 @@ def _first_uses(pieces: list[bytes], before: list[int], anchors: list[int], firs
     return least
 
 
+def _shared_lengths(strings: list[bytes]) -> list[int]:
+    """With how many first bytes of each string another one begins too."""
+    order = sorted(range(len(strings)), key=strings.__getitem__)
+    most = [0] * len(strings)
+    for i, j in zip(order, order[1:]):
+        one, other = strings[i], strings[j]
+        length = len(one) if one == other else len(os.path.commonprefix((one, other)))
+        most[i], most[j] = max(most[i], length), length
+    return most
+
+
 def _repeated(table: pa.Table) -> pa.RecordBatch | None:
-    """Spans of strings within each piece, with the least document that has all of them."""
-    group, before, first, last = (table.column(c).to_numpy() for c in ("group", "before", "first", "last"))
-    pieces = table.column("piece").to_pylist()
-    cuts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
-    shared = np.minimum.reduceat(first, cuts[:-1]) < np.maximum.reduceat(last, cuts[:-1])
+    """Spans in each document of strings around an anchor that an earlier one among those given has.
+
+    Each piece is cut to the bytes on either side of its anchor that another one
+    has too; often one piece is left, and nothing needs sorting.
+    """
+    group = table.column("group").to_numpy()
+    doc, start, before, pieces = (table.column(c).to_pylist() for c in ("doc_id", "start", "before", "piece"))
+    cuts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]])).tolist()
     out, waiting, symbols = [], [], 0
 
+    def add(rows: list[tuple[int, int]], low: int, high: int, least: int) -> None:
+        out.extend((doc[i], start[i] + cut + low, start[i] + cut + high) for i, cut in rows if least < doc[i])
+
     def sort_waiting() -> None:
-        places = [i for a, b in waiting for i in range(a, b)]
-        anchors = [n for n, (a, b) in enumerate(waiting) for _ in range(a, b)]
-        found = _first_uses([pieces[i] for i in places], before[places].tolist(), anchors, first[places].tolist())
-        for i, least in zip(places, found):
+        firsts = [min(doc[i] for i, _ in rows) for *_, rows in waiting]
+        names, lefts, anchors, members = zip(*waiting)
+        for rows, least in zip(members, _first_uses(names, lefts, anchors, firsts)):
             low = 0
             for at in range(1, len(least) + 1):
                 if at == len(least) or least[at] != least[low]:
-                    if least[low] < last[i]:
-                        out.append((i, low, at - 1 + WINDOW, least[low]))
+                    add(rows, low, at - 1 + WINDOW, least[low])
                     low = at
 
-    for a, b in zip(cuts[:-1][shared].tolist(), cuts[1:][shared].tolist()):
-        if b - a == 1:  # one piece in several documents: nothing to sort
-            if len(pieces[a]) >= WINDOW:
-                out.append((a, 0, len(pieces[a]), first[a]))
+    for anchor, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        if b - a == 1:
             continue
-        waiting.append((a, b))
-        symbols += sum(map(len, pieces[a:b]))
+        lefts = _shared_lengths([pieces[i][:before[i]][::-1] for i in range(a, b)])
+        rights = _shared_lengths([pieces[i][before[i] + GRAM:] for i in range(a, b)])
+        places: dict[tuple[bytes, int], list[tuple[int, int]]] = {}
+        for i, left, right in zip(range(a, b), lefts, rights):
+            if left + right >= SIDE:
+                piece = pieces[i][before[i] - left:before[i] + GRAM + right]
+                places.setdefault((piece, left), []).append((i, before[i] - left))
+        if len(places) == 1:
+            (piece, _), rows = places.popitem()
+            add(rows, 0, len(piece), min(doc[i] for i, _ in rows))
+        for (piece, left), rows in places.items():
+            waiting.append((piece, left, anchor, rows))
+            symbols += len(piece)
         if symbols >= SORTED_SYMBOLS:
             sort_waiting()
             waiting, symbols = [], 0
@@ -234,10 +287,29 @@ def _repeated(table: pa.Table) -> pa.RecordBatch | None:
         sort_waiting()
     if not out:
         return None
-    row, low, high, least = (np.array(c) for c in zip(*out))
-    return pa.RecordBatch.from_arrays([pa.array(group[row]), table.column("key").take(pa.array(row)).combine_chunks(),
-                                       pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32)), pa.array(least)],
-                                      ["group", "key", "low", "high", "least"])
+    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*out), (pa.int64(), pa.int32(), pa.int32()))],
+                                      ["doc_id", "low", "high"])
+
+
+def _repeated_spans(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``low`` and ``high`` of strings that also start in a document with a smaller id; they may overlap.
+
+    A piece that an earlier document has too goes as a whole, which its hash
+    tells.  Bytes are sent only for the first use of each piece whose anchor has
+    other pieces in other documents.
+    """
+    docs = docs.where("doc_id is not null")
+    whole, anchor = Window.partitionBy("group", "key"), Window.partitionBy("group")
+    pieces = _pieces(docs, _screen(_shared_anchors(docs))).select(
+        "group", F.xxhash64("piece", "before").alias("key"), "doc_id", F.col("start").alias("low"),
+        (F.col("start") + F.octet_length("piece")).alias("high"))
+    uses = (pieces.repartition("group").withColumn("first", F.min("doc_id").over(whole))
+            .withColumn("differs", F.min("first").over(anchor) < F.max("first").over(anchor))
+            .select("doc_id", "low", "high", (F.col("doc_id") > F.col("first")).alias("again"), "differs").where("again or differs"))
+    uses = corpus.stored(uses, "uses")
+    place = F.xxhash64("doc_id").bitwiseXOR(F.shiftleft(F.col("low").cast("bigint"), 64 - SCREEN_BITS))
+    compared = _pieces(docs, _screen(uses.where("not again").select(place.alias("name"))), by_place=True)
+    return uses.where("again").select("doc_id", "low", "high").union(map_groups(compared, _repeated, "doc_id bigint, low int, high int"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -257,12 +329,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     copies = corpus.stored(keys.join(first, "sha256").where("doc_id > first").select("doc_id", "n"), "copies")
     distinct = docs.join(copies, "doc_id", "left_anti")
 
-    pieces = corpus.stored(_pieces(distinct).withColumn("key", F.xxhash64("piece", "before")), "pieces")
-    once = pieces.groupBy("group", "key", "before", "piece").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    found = map_groups(once, _repeated, "group bigint, key bigint, low int, high int, least bigint")
-    spans = (pieces.select("group", "key", "doc_id", "start").join(found, ["group", "key"]).where("doc_id > least")
-             .select("doc_id", (F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high")))
-    spans = spans.union(copies.select("doc_id", F.lit(0), "n")).groupBy("doc_id").agg(
+    spans = _repeated_spans(distinct).union(copies.select("doc_id", F.lit(0), "n")).groupBy("doc_id").agg(
         F.collect_set(F.struct("low", "high")).alias("spans"))
 
     def cut(block: pa.RecordBatch) -> pa.RecordBatch:
@@ -281,7 +348,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                                           ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return corpus.map_blocks(docs.join(spans, "doc_id", "left"), cut,
-                             "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+                             "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary", corpus.SMALL_BLOCK_BYTES)
 
 
 def repeat_report(docs: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import pathlib
 import random
 
 from hypothesis import given
 from hypothesis import strategies as st
 
+from blotter import storage
 from blotter.llm import repeats
 
 
@@ -43,5 +45,19 @@ def test_against_brute_force(spark):
     assert got == brute(texts)
 
 
+def test_stored_tables_are_much_smaller_than_the_texts(spark, monkeypatch):
+    draw = random.Random(5)
+    prose = lambda n: "".join(draw.choice("abcdefghijklmno ") for _ in range(n))  # made-up letters
+    shared = [prose(1000) for _ in range(200)]
+    texts = [(i, prose(500) + shared[i // 2] + prose(500)) for i in range(400)]
+    folders = []
+    keep = storage.run_folder
+    monkeypatch.setattr(storage, "run_folder", lambda *names: folders.append(keep(*names)) or folders[-1])
+    removed = repeats.repeat_report(spark.createDataFrame(texts, "doc_id bigint, text string")).agg({"n_removed": "sum"}).first()[0]
+    assert removed >= 200 * 1000
+    size = sum(path.stat().st_size for folder in folders for path in pathlib.Path(folder.removeprefix("file:")).rglob("*.parquet"))
+    assert size < sum(len(text) for _, text in texts) / 2
+
+
 def test_empty_table(spark):
     assert not repeats.repeat_report(spark.createDataFrame([], "doc_id bigint, text string")).count()
