@@ -148,5 +148,6 @@ def find_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
         part = _prepare(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).collect())
         if part is not None:
             shared = spark.sparkContext.broadcast(part)
-            found = found.union(corpus.map_blocks(docs, lambda block, shared=shared: _search(block, shared.value), SCHEMA))
+            found = found.union(corpus.map_blocks(docs, lambda block, shared=shared: _search(block, shared.value), SCHEMA,
+                                                  corpus.SMALL_BLOCK_BYTES))
     return found

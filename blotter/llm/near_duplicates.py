@@ -58,7 +58,7 @@ def _common_shingles(docs: DataFrame) -> np.ndarray:
         often = times > 1
         return pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(times[often])], ["shingle", "n"])
 
-    counts = corpus.map_blocks(docs, count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = corpus.map_blocks(docs, count, "shingle bigint, n bigint", corpus.SMALL_BLOCK_BYTES).groupBy("shingle").agg(F.sum("n").alias("n"))
     top = counts.where(F.col("n") > COMMON).orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).select("shingle").toPandas()
     return np.sort(top.shingle.to_numpy(np.int64).view(np.uint64))
 
@@ -86,7 +86,8 @@ def describe(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([block.column("doc_id"), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))],
                                           ["doc_id", "n_shingles", "set_id", "bitmap", "first"])
 
-    return corpus.map_blocks(docs, run, "doc_id bigint, n_shingles bigint, set_id bigint, bitmap binary, first array<bigint>")
+    return corpus.map_blocks(docs, run, "doc_id bigint, n_shingles bigint, set_id bigint, bitmap binary, first array<bigint>",
+                             corpus.SMALL_BLOCK_BYTES)
 
 
 def _groups(sets: DataFrame) -> DataFrame:
