@@ -273,6 +273,13 @@ def place_words(docs: DataFrame, known: Classes, fit: np.ndarray, likely: np.nda
     return found.repartition("word").sortWithinPartitions("word").mapInArrow(place, "word bigint, n bigint, class int")
 
 
+def _class_pairs(classes: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """How often each class follows each other one, from how often each stands before each unit."""
+    follows = np.zeros((CLASSES, CLASSES))
+    np.add.at(follows.T, classes, before)
+    return follows
+
+
 def _pairs(docs: DataFrame, known: Classes) -> np.ndarray:
     """How often each class follows each other one, as far as words are known."""
     shared = docs.sparkSession.sparkContext.broadcast(known)
@@ -300,8 +307,9 @@ def _learn(training: DataFrame) -> tuple[Vocabulary, Classes, DataFrame, np.ndar
                     np.where(settled, units[vocabulary.units], -1), units[:POOLS])
     near = np.hstack([before, after])[:POOLS] / np.maximum(vocabulary.sizes[:POOLS, None], 1)
     members = np.zeros(CLASSES)
-    for _ in range(PLACINGS):
-        follows = _pairs(training, known)
+    for placing in range(PLACINGS):
+        # At first every token has the class of its unit, and the exchange has counted those.
+        follows = _pairs(training, known) if placing else _class_pairs(units, before)
         sizes = follows.sum(0)
         overall = (sizes + 1) / (sizes.sum() + CLASSES)
         fit = np.log((np.concatenate([follows, follows.T]) + SMOOTHING * np.tile(overall, 2)[:, None]) / (sizes + SMOOTHING))

@@ -48,6 +48,18 @@ def test_rare_words_by_their_neighbours(spark):
     assert sum(r.score - r.base_score for r in out) > 0.25 * sum(r.n_tokens for r in out)  # log10(2) at best
 
 
+def test_class_pairs_follow_from_the_exchange():
+    draw = np.random.default_rng(5)
+    size = 80
+    pairs = np.unique(draw.integers(0, size * size, 900))
+    first, second, n = pairs // size, pairs % size, draw.integers(1, 50, len(pairs))
+    classes = np.arange(size) % class_model.CLASSES
+    before, _, _ = class_model.exchange(classes, first, second, n)
+    want = np.zeros((class_model.CLASSES, class_model.CLASSES))
+    np.add.at(want, (classes[first], classes[second]), n)
+    assert (class_model._class_pairs(classes, before) == want).all()
+
+
 def test_exchange_settles():
     """Each round makes the class sequence likelier, until hardly a word moves."""
     draw = np.random.default_rng(4)
