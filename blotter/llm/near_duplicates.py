@@ -22,12 +22,16 @@ from blotter.llm import corpus
 WORDS = 5
 #: Sets are linked when ``100 * shared >= PERCENT * united``.
 PERCENT = 75
-#: Shingles first in more documents than this come last in the order.
-COMMON = 100
+#: Shingles first in more documents than this, but for one in each task, come last in the order.
+COMMON = 10
+#: A task remembers the shingles it has met in a table with two to this power places.
+SEEN_BITS = 24
 #: Common shingles sent to every task at most.
 MOST_COMMON = 1_000_000
 BITS = 1024
 LEAF = 16
+#: Groups of so many sets offer all their pairs in the first round, and take no part in later ones.
+SMALL = 3
 #: Partners offered for each document and round; the last round offers all.
 PARTNERS = (1, 16, None)
 
@@ -52,14 +56,19 @@ def _prefix_size(size: int) -> int:
 def _common_shingles(docs: DataFrame) -> np.ndarray:
     """Shingles that are often among the first; which these are affects speed alone."""
 
-    def count(block: pa.RecordBatch) -> pa.RecordBatch:
-        first = [s[:_prefix_size(len(s))] for s in _sets(block)]
-        shingles, times = np.unique(np.concatenate([*first, np.empty(0, np.uint64)]), return_counts=True)
-        often = times > 1
-        return pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(times[often])], ["shingle", "n"])
-
-    counts = corpus.map_blocks(docs, count, "shingle bigint, n bigint", corpus.SMALL_BLOCK_BYTES).groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.where(F.col("n") > COMMON).orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).select("shingle").toPandas()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << SEEN_BITS, bool)
+        for block in corpus.blocks(batches, size=corpus.SMALL_BLOCK_BYTES):
+            first = [s[:_prefix_size(len(s))] for s in _sets(block)]
+            shingles, times = np.unique(np.concatenate([*first, np.empty(0, np.uint64)]), return_counts=True)
+            slot = (shingles >> np.uint64(64 - SEEN_BITS)).astype(np.int64)
+            often = seen[slot] | (times > 1)
+            seen[slot] = True
+            yield pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(times[often])], ["shingle", "n"])
+
+    counts = docs.mapInArrow(count, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n"))
+    with corpus.small_batches(docs.sparkSession):
+        top = counts.where(F.col("n") > COMMON).orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).select("shingle").toPandas()
     return np.sort(top.shingle.to_numpy(np.int64).view(np.uint64))
 
 
@@ -91,7 +100,7 @@ def describe(docs: DataFrame) -> DataFrame:
 
 
 def _groups(sets: DataFrame) -> DataFrame:
-    """Which documents meet in which ``group``: those sharing a first shingle.
+    """Which documents meet in which ``group`` of ``n``: those sharing a first shingle.
 
     Shingles shared by the same documents make one group, not many.  Shingles
     are told apart by 40 bits here; a chance match only adds a comparison.
@@ -100,7 +109,7 @@ def _groups(sets: DataFrame) -> DataFrame:
     rows = sets.select(F.explode("first").alias("shingle"), "doc_id").withColumn("shingle", F.shiftrightunsigned("shingle", 24))
     return (rows.select("doc_id", F.count("*").over(every).alias("n"), F.bit_xor(F.xxhash64("doc_id")).over(every).alias("x"),
                         F.bit_xor(F.xxhash64("doc_id", F.lit(1))).over(every).alias("y"))
-            .where("n > 1").select(F.xxhash64("n", "x", "y").alias("group"), "doc_id").distinct())
+            .where("n > 1").select(F.xxhash64("n", "x", "y").alias("group"), "n", "doc_id").distinct())
 
 
 def _may_link(sizes_a: np.ndarray, sizes_b: np.ndarray, most: np.ndarray) -> np.ndarray:
@@ -170,7 +179,7 @@ def _candidates(ids: np.ndarray, sizes: np.ndarray, bits: np.ndarray, labels: np
 
     Every set that may be linked with another is in a pair at the first call.
     """
-    if partners is None or len(sizes) <= 3:
+    if partners is None:
         return tree_pairs(sizes, bits, labels)
     pairs = [np.empty((0, 2), np.int64)]
     values, counts = np.unique(labels, return_counts=True)
@@ -218,12 +227,13 @@ def _pairs(members: DataFrame, partners: int | None) -> DataFrame:
     """Distinct pairs ``a < b`` of documents to check."""
 
     def search(table: pa.Table) -> pa.RecordBatch | None:
-        ids, sizes, labels, group = (table.column(c).to_numpy() for c in ("doc_id", "n_shingles", "label", "group"))
+        ids, sizes, labels, group, n = (table.column(c).to_numpy() for c in ("doc_id", "n_shingles", "label", "group", "n"))
         bits = np.frombuffer(b"".join(table.column("bitmap").to_pylist()), np.uint64).reshape(len(ids), -1)
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(ids)]
         out = []
         for low, high in zip(cuts, cuts[1:]):
-            a, b = _candidates(ids[low:high], sizes[low:high], bits[low:high], labels[low:high], partners)
+            a, b = _candidates(ids[low:high], sizes[low:high], bits[low:high], labels[low:high],
+                               partners if n[low] > SMALL else None)
             out.append((ids[low:high][a], ids[low:high][b]))
         a, b = (np.concatenate(side) for side in zip(*out))
         return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
@@ -272,7 +282,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     for partners in PARTNERS:
         found = members.withColumn("label", F.col("doc_id"))
         if labels is not None:
-            found = members.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+            found = members.where(F.col("n") > SMALL).join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
                 "label", F.coalesce("label", "doc_id"))
             unsettled = found.groupBy("group").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
             found = found.join(unsettled.select("group"), "group", "left_semi")
@@ -344,4 +354,4 @@ def _full_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
     rows = docs.join(wanted, "doc_id", "left_semi")
     return corpus.stored(corpus.map_blocks(
-        rows, run, "doc_id bigint, n int, bits array<bigint>, shingles array<bigint>"), "full-sets")
+        rows, run, "doc_id bigint, n int, bits array<bigint>, shingles array<bigint>", corpus.SMALL_BLOCK_BYTES), "full-sets")

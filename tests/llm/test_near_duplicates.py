@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from blotter.llm import near_duplicates as near
 
@@ -67,5 +68,12 @@ def test_tree_finds_all_possible_pairs():
     assert {(min(p), max(p)) for p in zip(a.tolist(), b.tolist())} == want
 
 
+def test_common_shingles_are_counted_across_blocks(spark):
+    """Texts so long that each is a block of its own still show which shingles they share."""
+    filler = F.repeat(F.concat(F.lit("x"), F.col("id")), 300_000)  # made-up words
+    docs = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.concat(F.lit("a b c d e f g h i j k l "), filler).alias("text"))
+    assert len(near._common_shingles(docs)) > 0
+
+
 def test_empty_table(spark):
     assert not near.near_duplicate_groups(spark.createDataFrame([], "doc_id bigint, text string")).count()
