@@ -50,3 +50,14 @@ def test_rows_without_copies_are_not_shuffled(spark):
     assert canonical(single.unionByName(copied).toPandas()) == canonical(cleaning.triage(typed).toPandas())
     shuffles = single._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
     assert not shuffles
+
+
+def test_many_repeated_hashes_are_sent_in_parts(spark):
+    # Made-up rows, a third of them with copies.
+    typed = spark.range(90).selectExpr("'2016-07-04 10:30:00' dates", "string(id div 3 * 3 + if(id % 9 < 3, 0, id % 3)) category",
+                                       *[f"string(null) {c}" for c in cleaning.TEXT_COLUMNS[2:]], "-122.4D x", "37.7D y")
+    repeated = spark.createDataFrame(cleaning.repeated_hashes(typed).collect(), "row_hash bigint")
+    single, copied = cleaning.triage_by_hash(typed, repeated, passes=3)
+    assert single.count() == 60 and [r.copies for r in copied.collect()] == [3] * 10
+    assert canonical(single.unionByName(copied).toPandas()) == canonical(cleaning.triage(typed).toPandas())
+    assert "Exchange hashpartitioning" not in single._jdf.queryExecution().executedPlan().toString()
